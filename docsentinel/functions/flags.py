@@ -29,5 +29,5 @@ def birth_year(value, fmt: str = "yyyy-MM-dd") -> Column:
     surrounding space) and impossible dates give null rather than an error.
     """
     c = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_to_date(c, F.lit(fmt))
+    parsed = F.try_to_date(c, fmt)
     return F.when(c.rlike(ISO_DATE_PATTERN), F.year(parsed)).cast("int")
