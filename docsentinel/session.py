@@ -62,3 +62,17 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, kind: str) -> str:
     """A new, unique folder for one run of one job under the shared root."""
     return f"{shared_root(spark)}/docsentinel/{kind}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df):
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder.
+
+    Used before a table is read more than once (a quantile pass followed by
+    the main pass), so upstream work such as model scoring runs only once and
+    a lost executor costs a re-read instead of a recomputation.
+    """
+    spark = df.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
