@@ -13,6 +13,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+# On read, an unquoted empty field is a null and a quoted empty field ("")
+# is empty text: nulls are written as nothing and empty text as "", and the
+# reader's null marker is a control character that a written value never
+# equals, so the two stay apart.
+NULL_MARKER = "\u0000"
+
 _CSV_COMMON = {
     "header": "true",
     "quote": '"',
@@ -30,6 +36,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Header CSV with every column kept as text (padding and leading zeros survive)."""
     return (spark.read.options(**_CSV_COMMON).option("inferSchema", "false")
+            .option("nullValue", NULL_MARKER)
             .option("maxCharsPerColumn", "-1").option("multiLine", str(multi_line).lower())
             .csv(path))
 
@@ -63,6 +70,7 @@ def read_csv_typed(spark: SparkSession, path: str, types: dict[str, T.DataType]
     default = default or T.StringType()
     schema = T.StructType([T.StructField(c, types.get(c, default)) for c in header])
     return (spark.read.options(**_CSV_COMMON).schema(schema).option("maxCharsPerColumn", "-1")
+            .option("nullValue", NULL_MARKER)
             .option("multiLine", str(multi_line).lower()).option("enforceSchema", "true").csv(path))
 
 
