@@ -130,7 +130,9 @@ def head_margin(head: DenseHead, vectors: Column) -> Column:
         out = bc.value.margins(matrix)
         return pa.array(out, type=pa.float64(), mask=~valid)
 
-    return dense_head_margin(vectors)
+    # Marked non-deterministic so the optimizer never copies the call into a
+    # pushed-down filter, which would run the model twice per row.
+    return dense_head_margin.asNondeterministic()(vectors)
 
 
 def sigmoid(margin: Column) -> Column:
