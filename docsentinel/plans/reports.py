@@ -7,8 +7,9 @@ one document cannot skew the join (see ``operators.reports``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from docsentinel.functions.numeric import ratio_half_up
 from docsentinel.operators import reports as R
 from docsentinel.operators.scoring import DenseHead, score_wide
 from docsentinel.operators.truth import narrow_truth, wide_truth
@@ -73,6 +74,17 @@ def high_risk_documents(spark: SparkSession, root: str) -> DataFrame:
     return R.high_risk_documents(scored_embeddings(t), narrow_truth(t.idlabel, t.idmeta), 0.9)
 
 
+def fraud_detection_by_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """Share of known-fraud documents (label-export rows with a pattern) the head flags, per pattern."""
+    t = Tables(spark, root)
+    patterns = t.idlabel.where(F.col("fraudpattern").isNotNull()).select("id", "fraudpattern")
+    weighted = R.weighted_predictions(scored_embeddings(t), patterns, ["fraudpattern"])
+    totals = weighted.groupBy("fraudpattern").agg(F.sum("n_rows").alias("n_docs"),
+                                                  F.sum("n_fraud").alias("n_flagged"))
+    return totals.select("fraudpattern", "n_docs", "n_flagged",
+                         ratio_half_up("n_flagged", "n_docs", 4).alias("detection_rate"))
+
+
 DENSE_HEAD_SCORING_SQL = f"WITH {SCORED_CTE}\nSELECT id, probability, label FROM scored"
 
 FRAUD_RATE_BY_ETHNICITY_SQL = f"""WITH {PREDICTIONS_CTE},
@@ -115,3 +127,10 @@ FROM paired GROUP BY fraudpattern"""
 HIGH_RISK_DOCUMENTS_SQL = f"""WITH {_SCORED_WITH_NARROW}
 SELECT id, CAST(label AS INTEGER) AS label, probability FROM paired
 WHERE probability > 0.9 AND NOT isnan(probability)"""
+
+FRAUD_DETECTION_BY_PATTERN_SQL = f"""WITH {SCORED_CTE},
+p AS (SELECT s.label, l.fraudpattern FROM scored s JOIN idlabel l ON s.id = l.id
+      WHERE l.fraudpattern IS NOT NULL),
+g AS (SELECT fraudpattern, CAST(count(*) AS BIGINT) AS n, CAST(sum(label) AS BIGINT) AS f
+      FROM p GROUP BY fraudpattern)
+SELECT fraudpattern, n AS n_docs, f AS n_flagged, {half_up_sql('f', 'n')} AS detection_rate FROM g"""
