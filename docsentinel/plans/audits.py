@@ -11,7 +11,7 @@ from docsentinel.functions.flags import parse_fraud_flag
 from docsentinel.functions.ids import image_id, strip_ws
 from docsentinel.operators import audit as A
 from docsentinel.operators.truth import narrow_truth, truth_keys
-from docsentinel.plans.oracle_sql import (
+from docsentinel.plans.result_sql import (
     FLAG_SQL, KEYS_CTE, NARROW_TRUTH_CTE, image_id_sql, strip_sql)
 from docsentinel.sources.tables import Tables
 

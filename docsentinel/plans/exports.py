@@ -15,7 +15,7 @@ from docsentinel.functions.flags import birth_year
 from docsentinel.operators import reports as R
 from docsentinel.operators.scoring import DenseHead, assemble_features, score_wide
 from docsentinel.operators.truth import attach_ground_truth, unmatched_ids, wide_truth
-from docsentinel.plans.oracle_sql import FEATURE_LIST, KEYS_CTE, SCORED_CTE, strip_sql
+from docsentinel.plans.result_sql import FEATURE_LIST, KEYS_CTE, SCORED_CTE, strip_sql
 from docsentinel.session import run_folder
 from docsentinel.sources import csv_io
 from docsentinel.sources.schemas import IDLABEL

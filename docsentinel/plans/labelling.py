@@ -10,7 +10,7 @@ from docsentinel.operators import audit as A
 from docsentinel.operators import reports as R
 from docsentinel.operators import sampling as S
 from docsentinel.operators.truth import label_images, narrow_truth, unmatched_ids
-from docsentinel.plans.oracle_sql import (
+from docsentinel.plans.result_sql import (
     FLAG_SQL, KEYS_CTE, NARROW_TRUTH_CTE, clean_sql, image_id_sql, strip_sql)
 from docsentinel.sources.tables import Tables
 

@@ -13,7 +13,7 @@ from docsentinel.functions.numeric import ratio_half_up
 from docsentinel.operators import reports as R
 from docsentinel.operators.scoring import DenseHead, score_wide
 from docsentinel.operators.truth import narrow_truth, wide_truth
-from docsentinel.plans.oracle_sql import (
+from docsentinel.plans.result_sql import (
     NARROW_TRUTH_CTE, PREDICTIONS_CTE, SCORED_CTE, half_up_sql)
 from docsentinel.sources.tables import Tables
 

@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states what the queries return.
+"""Building blocks of the SQL that states what each query returns.
 
 The SQL runs in DuckDB over the input tables registered as views under their
 own names; tests compare each Spark query with it.  The dense head is written

@@ -27,7 +27,7 @@ from docsentinel.functions.payload import payload_status
 from docsentinel.operators.reports import high_risk
 from docsentinel.operators.scoring import DenseHead, score_wide
 from docsentinel.operators.truth import wide_truth
-from docsentinel.plans.oracle_sql import SCORED_CTE
+from docsentinel.plans.result_sql import SCORED_CTE
 from docsentinel.session import run_folder
 from docsentinel.sources.tables import Tables, stream_table
 

@@ -72,6 +72,7 @@ def test_grey_rgba_palette_and_16_bit():
 
 
 def test_broken_pngs_are_rejected():
+    # Truncated and corrupted files made up for the test.
     good = make_png(RNG.integers(0, 256, (6, 6, 3), dtype=np.uint8), 2)
     assert probe_image(good) == (6, 6)
     for broken in [good[:40], good[:-12], good[:-30] + good[-12:], good[:20] + b"x" + good[21:]]:

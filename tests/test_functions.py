@@ -29,6 +29,7 @@ def test_strip_keeps_inner_space(spark):
 
 
 def test_fraud_flag_texts(spark):
+    # Flag spellings made up for the test.
     texts = ["True", "1", "true", "TRUE ", " t", "yes", "Y", "n", "no", "0", "False", "f",
              "maybe", "2", "1.0", "", None]
     assert _one(spark, texts, parse_fraud_flag) == [1, 1, 1, 1, 1, 1, 1, 0, 0, 0, 0, 0,

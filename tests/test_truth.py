@@ -8,6 +8,7 @@ META = "id string, birthday string, ethnicity string, class string, eye_color st
 
 
 def _exports(spark):
+    # Made-up export rows: padded ids, an id in both exports, a null id, an odd flag.
     labels = spark.createDataFrame([
         ("a", "True", "face_morph", None, None, None, None),
         ("both", "False", "crop_and_replace", None, None, None, None),
