@@ -50,11 +50,16 @@ def row_fingerprint(columns: Sequence[str]) -> Column:
 
 def duplicate_keys(df: DataFrame, key: Column, table_name: str,
                    fingerprint: bool = False) -> DataFrame:
-    """Keys on two or more rows, with row count and distinct whole-row count."""
+    """Keys on two or more rows, with row count and distinct whole-row count.
+
+    Two aggregations: rows are first counted per (key, whole row), which
+    spreads a key holding many different rows over the cluster and collapses
+    exact repeats map-side; the second level then sums per key.
+    """
     whole = row_fingerprint(df.columns) if fingerprint else F.struct(*[F.col(c) for c in df.columns])
-    return (df.select(key.alias("id"), whole.alias("_row")).where(F.col("id").isNotNull())
-            .groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"),
-                               F.count_distinct("_row").alias("n_distinct_rows"))
+    per_row = (df.select(key.alias("id"), whole.alias("_row")).where(F.col("id").isNotNull())
+               .groupBy("id", "_row").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_row.groupBy("id").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))
             .where(F.col("n_rows") >= 2)
             .select(F.lit(table_name).alias("table_name"), "id", "n_rows", "n_distinct_rows"))
 
