@@ -168,6 +168,23 @@ def resubmissions(images: DataFrame) -> DataFrame:
             .where(F.col("n_uploads") >= 2))
 
 
+def upload_bursts(images: DataFrame, window: str = "1 hour", min_uploads: int = 2) -> DataFrame:
+    """Documents uploaded at least ``min_uploads`` times within one capture window.
+
+    A plain aggregation over (document, window), combined map-side, so a
+    document uploaded throughout the year spreads over many groups.
+    Payloads are compared by digest.
+    """
+    rows = (images.where(F.col("name").isNotNull() & F.col("captured_at").isNotNull())
+            .select(image_id("name").alias("id"), F.window("captured_at", window).alias("w"),
+                    F.sha2("imageData", 256).alias("digest")))
+    return (rows.groupBy("id", "w")
+            .agg(F.count(F.lit(1)).alias("n_uploads"), F.count_distinct("digest").alias("n_distinct_payloads"))
+            .where(F.col("n_uploads") >= min_uploads)
+            .select("id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "n_uploads", "n_distinct_payloads"))
+
+
 def approx_distinct_documents(images: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact upload count and HyperLogLog++ estimate of distinct document ids."""
     return images.agg(F.count(F.lit(1)).alias("n_images"),

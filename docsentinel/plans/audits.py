@@ -104,6 +104,11 @@ def document_resubmissions(spark: SparkSession, root: str) -> DataFrame:
     return A.resubmissions(Tables(spark, root).idimage)
 
 
+def upload_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Documents uploaded two or more times within one capture hour."""
+    return A.upload_bursts(Tables(spark, root).idimage, "1 hour", 2)
+
+
 def approx_distinct_documents(spark: SparkSession, root: str) -> DataFrame:
     """Exact upload count and approximate distinct document count."""
     return A.approx_distinct_documents(Tables(spark, root).idimage)
@@ -177,3 +182,10 @@ DOCUMENT_RESUBMISSIONS_SQL = f"""SELECT {image_id_sql('name')} AS id, CAST(count
        CAST(count(DISTINCT imageData) AS BIGINT) AS n_distinct_payloads,
        timezone('UTC', min(captured_at)) AS first_capture, timezone('UTC', max(captured_at)) AS last_capture
 FROM idimage WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+UPLOAD_BURSTS_SQL = f"""SELECT {image_id_sql('name')} AS id,
+       timezone('UTC', date_trunc('hour', captured_at)) AS window_start,
+       timezone('UTC', date_trunc('hour', captured_at) + INTERVAL 1 HOUR) AS window_end,
+       CAST(count(*) AS BIGINT) AS n_uploads, CAST(count(DISTINCT imageData) AS BIGINT) AS n_distinct_payloads
+FROM idimage WHERE name IS NOT NULL AND captured_at IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
