@@ -41,22 +41,16 @@ def null_audit(stages: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFra
     return _union_all([null_counts(df, name, cols) for name, (df, cols) in stages.items()])
 
 
-def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 128-bit fingerprint of whole rows, with a null mask so nulls never alias values."""
-    cols = [F.col(c) for c in columns]
-    mask = F.concat(*[F.when(c.isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])
-    return F.struct(F.xxhash64(F.lit(17), *cols), F.xxhash64(F.lit(91), *cols), mask)
-
-
-def duplicate_keys(df: DataFrame, key: Column, table_name: str,
-                   fingerprint: bool = False) -> DataFrame:
+def duplicate_keys(df: DataFrame, key: Column, table_name: str) -> DataFrame:
     """Keys on two or more rows, with row count and distinct whole-row count.
 
-    Two aggregations: rows are first counted per (key, whole row), which
-    spreads a key holding many different rows over the cluster and collapses
-    exact repeats map-side; the second level then sums per key.
+    Pass the narrowest exact form of a row (a digest for a large payload, one
+    vector for many feature columns).  Two aggregations: rows are first
+    counted per (key, whole row), which spreads a key holding many different
+    rows over the cluster and collapses exact repeats map-side; the second
+    level then sums per key.
     """
-    whole = row_fingerprint(df.columns) if fingerprint else F.struct(*[F.col(c) for c in df.columns])
+    whole = F.struct(*[F.col(c) for c in df.columns])
     per_row = (df.select(key.alias("id"), whole.alias("_row")).where(F.col("id").isNotNull())
                .groupBy("id", "_row").agg(F.count(F.lit(1)).alias("_n")))
     return (per_row.groupBy("id").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows"))

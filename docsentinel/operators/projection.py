@@ -40,7 +40,7 @@ class Components:
 
 
 def principal_components(df: DataFrame, k: int, features: str = "features") -> Components:
-    """The ``k`` leading components of the sample covariance of ``features``.
+    """The leading min(k, rows, dimensions) components of the sample covariance of ``features``.
 
     Each component's sign is fixed so that its largest-magnitude entry is
     positive, which makes coordinates repeatable across runs and libraries.
@@ -51,7 +51,7 @@ def principal_components(df: DataFrame, k: int, features: str = "features") -> C
     mean = stats["mean"].toArray() if n else np.zeros(0)
     total = float(np.sum(stats["variance"].toArray())) if n > 1 else 0.0
     d = len(mean)
-    k = max(0, min(k, d))
+    k = max(0, min(k, d, n))
     if n < 2 or k == 0:
         return Components(np.zeros((d, k)), np.zeros(k), total, mean, n)
     model = PCA(k=k, inputCol="v", outputCol="p").fit(v)

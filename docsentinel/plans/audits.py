@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from docsentinel.functions.flags import parse_fraud_flag
 from docsentinel.functions.ids import image_id, strip_ws
 from docsentinel.operators import audit as A
+from docsentinel.operators.scoring import feature_vector
 from docsentinel.operators.truth import narrow_truth, truth_keys
 from docsentinel.plans.result_sql import (
     FLAG_SQL, KEYS_CTE, NARROW_TRUTH_CTE, image_id_sql, strip_sql)
@@ -60,13 +61,18 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_id_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Ids on more than one row of each input table, with distinct-row counts."""
+    """Ids on more than one row of each input table, with distinct-row counts.
+
+    Whole rows are compared in an exact narrow form: image payloads by
+    SHA-256 digest, the 512 embedding columns as one vector.
+    """
     t = Tables(spark, root)
-    return (A.duplicate_keys(t.idimage, image_id("name"), "idimage", fingerprint=True)
+    images = t.idimage.select("name", F.sha2("imageData", 256).alias("digest"), "captured_at")
+    features = t.clip_features.select("id", feature_vector(t.clip_features).alias("features"))
+    return (A.duplicate_keys(images, image_id("name"), "idimage")
             .unionByName(A.duplicate_keys(t.idlabel, F.col("id"), "idlabel"))
             .unionByName(A.duplicate_keys(t.idmeta, F.col("id"), "idmeta"))
-            .unionByName(A.duplicate_keys(t.clip_features, F.col("id"), "clip_features",
-                                          fingerprint=True)))
+            .unionByName(A.duplicate_keys(features, F.col("id"), "clip_features")))
 
 
 def fraud_document_count(spark: SparkSession, root: str) -> DataFrame:
