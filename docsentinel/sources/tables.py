@@ -17,9 +17,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def require_columns(df: DataFrame, name: str) -> DataFrame:
+    """Fail early, by name, when a known table lacks a column the jobs use.
+
+    Extra columns pass through untouched; types come from the files.
+    """
+    expected = schemas.SCHEMAS.get(name)
+    if expected is not None:
+        missing = [f.name for f in expected.fields if f.name not in df.columns]
+        if missing:
+            raise ValueError(f"table {name} lacks columns {missing}")
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch scan of one table; filters and projections reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    return require_columns(spark.read.parquet(table_path(root, name)), name)
 
 
 def read_images_parquet(spark: SparkSession, path: str) -> DataFrame:
