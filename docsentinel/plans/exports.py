@@ -18,7 +18,7 @@ from docsentinel.operators.truth import attach_ground_truth, unmatched_ids, wide
 from docsentinel.plans.result_sql import FEATURE_LIST, KEYS_CTE, SCORED_CTE, strip_sql
 from docsentinel.session import run_folder
 from docsentinel.sources import csv_io
-from docsentinel.sources.schemas import IDLABEL
+from docsentinel.sources.schemas import FEATURE_DIM, IDLABEL
 from docsentinel.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -84,7 +84,7 @@ def ground_truth_attachment_job(spark: SparkSession, root: str, out: str | None
     out = out or run_folder(spark, "labelled-features")
     features = assemble_features(t.clip_features)
     labelled = attach_ground_truth(features, t.idlabel, t.idmeta).select("id", "features", "isfraud")
-    csv_io.write_wide_features(labelled, f"{out}/labelled", dim=len(FEATURE_LIST.split(", ")))
+    csv_io.write_wide_features(labelled, f"{out}/labelled", dim=FEATURE_DIM)
     missing = unmatched_ids(t.clip_features.select("id"), t.idlabel, t.idmeta)
     csv_io.write_csv(missing, f"{out}/unmatched")
     written = csv_io.read_wide_features(spark, f"{out}/labelled")
@@ -137,7 +137,8 @@ def prediction_report_job(spark: SparkSession, root: str, out: str | None = None
         "fraud_rate_by_class": R.fraud_rate_by(weighted, "class", "total", total_first=True),
     }
     for name, report in reports.items():
-        log.info("%s:\n%s", name, "\n".join(str(r.asDict()) for r in report.collect()))
+        preview = report.limit(20).collect()  # a console preview, as show() prints
+        log.info("%s:\n%s", name, "\n".join(str(r.asDict()) for r in preview))
     return written
 
 
