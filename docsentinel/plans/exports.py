@@ -106,9 +106,10 @@ def predictions(tables: Tables) -> DataFrame:
     Scoring happens before the join so embeddings are never shuffled and a
     document listed twice is not scored twice.
     """
-    scored = score_wide(tables.clip_features, DenseHead.from_table(tables.head_weights))
+    features = tables.clip_features.where(F.col("id").isNotNull())
+    scored = score_wide(features, DenseHead.from_table(tables.head_weights))
     truth = wide_truth(tables.idlabel, tables.idmeta)
-    joined = scored.where(F.col("id").isNotNull()).join(truth, "id", "inner")
+    joined = scored.join(truth, "id", "inner")
     return joined.withColumn("birth_year", birth_year("birthday")).select(*PREDICTION_COLUMNS)
 
 

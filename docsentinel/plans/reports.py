@@ -18,16 +18,23 @@ from docsentinel.plans.result_sql import (
 from docsentinel.sources.tables import Tables
 
 
-def scored_embeddings(tables: Tables, threshold: float = 0.5) -> DataFrame:
-    """``id, probability, label`` for every embedding row."""
+def scored_embeddings(tables: Tables, threshold: float = 0.5, with_id_only: bool = False) -> DataFrame:
+    """``id, probability, label`` for every embedding row.
+
+    With ``with_id_only`` rows without an id, which can never join a truth
+    row, are dropped at the scan, before the model runs.
+    """
     head = DenseHead.from_table(tables.head_weights)
-    return score_wide(tables.clip_features, head, threshold=threshold)
+    features = tables.clip_features
+    if with_id_only:
+        features = features.where(F.col("id").isNotNull())
+    return score_wide(features, head, threshold=threshold)
 
 
 def _weighted(spark: SparkSession, root: str, dims, required=None) -> DataFrame:
     t = Tables(spark, root)
     truth = wide_truth(t.idlabel, t.idmeta)
-    return R.weighted_predictions(scored_embeddings(t), truth, dims, required)
+    return R.weighted_predictions(scored_embeddings(t, with_id_only=True), truth, dims, required)
 
 
 def dense_head_scoring(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +85,7 @@ def fraud_detection_by_pattern(spark: SparkSession, root: str) -> DataFrame:
     """Share of known-fraud documents (label-export rows with a pattern) the head flags, per pattern."""
     t = Tables(spark, root)
     patterns = t.idlabel.where(F.col("fraudpattern").isNotNull()).select("id", "fraudpattern")
-    weighted = R.weighted_predictions(scored_embeddings(t), patterns, ["fraudpattern"])
+    weighted = R.weighted_predictions(scored_embeddings(t, with_id_only=True), patterns, ["fraudpattern"])
     totals = weighted.groupBy("fraudpattern").agg(F.sum("n_rows").alias("n_docs"),
                                                   F.sum("n_fraud").alias("n_flagged"))
     return totals.select("fraudpattern", "n_docs", "n_flagged",

@@ -139,7 +139,8 @@ def streaming_fraud_rate_by_ethnicity(spark: SparkSession, root: str, out: str |
     truth = (wide_truth(t.idlabel, t.idmeta)
              .where(F.col("id").isNotNull() & F.col("ethnicity").isNotNull())
              .groupBy("id", "ethnicity").agg(F.count(F.lit(1)).alias("mult")))
-    scored = score_wide(stream_table(spark, root, "clip_features"), head).where(F.col("id").isNotNull())
+    arriving = stream_table(spark, root, "clip_features").where(F.col("id").isNotNull())
+    scored = score_wide(arriving, head)
     counts = (scored.join(truth, "id", "inner").groupBy("ethnicity")
               .agg(F.sum("mult").alias("total"), F.sum(F.col("mult") * F.col("label")).alias("fraud")))
 
