@@ -50,3 +50,34 @@ def test_resume_after_stop(spark, data_root, scratch):
     assert hours.agg({"n_images": "sum"}).first()[0] == spark.read.parquet(
         os.path.join(src, "idimage.parquet")).where("captured_at IS NOT NULL").count()
     assert _rows(rate) == _rows(reports.fraud_rate_by_ethnicity(spark, src))
+
+
+def test_hourly_counts_keep_late_rows_within_thirty_days(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up uploads: the second file arrives later, with captures 25 and 35 days
+    # older than the latest capture seen in the first batch.
+    base = dt.datetime(2026, 3, 1, 12, 30, tzinfo=dt.timezone.utc)
+    payload = "A" * 6000
+
+    def write(rows, part):
+        folder = os.path.join(scratch, "idimage.parquet")
+        os.makedirs(folder, exist_ok=True)
+        table = pa.table({"name": [r[0] for r in rows], "imageData": [r[1] for r in rows],
+                          "captured_at": pa.array([r[2] for r in rows], pa.timestamp("us", tz="UTC"))})
+        pq.write_table(table, os.path.join(folder, f"part-{part}.parquet"))
+
+    write([("a.png", payload, base), ("b.png", "", base), ("c.png", payload, None)], 0)
+    out = f"{scratch}/out"
+    first = {(r["window_start"].day, r["status"]): r["n_images"] for r in jobs.hourly_intake_counts(spark, scratch, out).collect()}
+    assert first == {(1, "ok"): 1, (1, "empty"): 1}
+    write([("d.png", payload, base - dt.timedelta(days=25)), ("e.png", payload, base),
+           ("f.png", payload, base - dt.timedelta(days=35))], 1)
+    second = {(r["window_start"].strftime("%m-%d %H"), r["status"]): r["n_images"]
+              for r in jobs.hourly_intake_counts(spark, scratch, out).collect()}
+    assert second[("03-01 12", "ok")] == 2
+    assert second[("03-01 12", "empty")] == 1
+    assert second[((base - dt.timedelta(days=25)).strftime("%m-%d %H"), "ok")] == 1
+    assert all(r["window_start"] is not None for r in jobs.hourly_intake_counts(spark, scratch, out).collect())
