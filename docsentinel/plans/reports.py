@@ -92,6 +92,23 @@ def fraud_detection_by_pattern(spark: SparkSession, root: str) -> DataFrame:
                          ratio_half_up("n_flagged", "n_docs", 4).alias("detection_rate"))
 
 
+def false_alarm_rate_by_doc_type(spark: SparkSession, root: str) -> DataFrame:
+    """Share of genuine documents the head flags as fraud, per document type.
+
+    Only the genuine-document export carries ``doc_type``, so every flag
+    counted here is a false alarm; a type with a high rate needs attention
+    before the head is trusted on it.
+    """
+    t = Tables(spark, root)
+    genuine = t.idmeta.where(F.col("doc_type").isNotNull()).select("id", "doc_type")
+    weighted = R.weighted_predictions(scored_embeddings(t, with_id_only=True), genuine, ["doc_type"])
+    totals = weighted.groupBy("doc_type").agg(F.sum("n_rows").alias("n_genuine"),
+                                              F.sum("n_fraud").alias("n_flagged"))
+    return totals.select("doc_type", "n_genuine", "n_flagged",
+                         ratio_half_up("n_flagged", "n_genuine", 4).alias("false_alarm_rate")).orderBy(
+        F.desc("false_alarm_rate"), "doc_type")
+
+
 DENSE_HEAD_SCORING_SQL = f"WITH {SCORED_CTE}\nSELECT id, probability, label FROM scored"
 
 FRAUD_RATE_BY_ETHNICITY_SQL = f"""WITH {PREDICTIONS_CTE},
@@ -141,3 +158,9 @@ p AS (SELECT s.label, l.fraudpattern FROM scored s JOIN idlabel l ON s.id = l.id
 g AS (SELECT fraudpattern, CAST(count(*) AS BIGINT) AS n, CAST(sum(label) AS BIGINT) AS f
       FROM p GROUP BY fraudpattern)
 SELECT fraudpattern, n AS n_docs, f AS n_flagged, {half_up_sql('f', 'n')} AS detection_rate FROM g"""
+
+FALSE_ALARM_RATE_BY_DOC_TYPE_SQL = f"""WITH {SCORED_CTE},
+p AS (SELECT s.label, m.doc_type FROM scored s JOIN idmeta m ON s.id = m.id WHERE m.doc_type IS NOT NULL),
+g AS (SELECT doc_type, CAST(count(*) AS BIGINT) AS n, CAST(sum(label) AS BIGINT) AS f FROM p GROUP BY doc_type)
+SELECT doc_type, n AS n_genuine, f AS n_flagged, {half_up_sql('f', 'n')} AS false_alarm_rate
+FROM g ORDER BY false_alarm_rate DESC, doc_type"""
