@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from docsentinel.functions.flags import birth_year, parse_fraud_flag
 from docsentinel.functions.ids import clean_id, image_id, strip_ws
@@ -179,6 +179,53 @@ def upload_bursts(images: DataFrame, window: str = "1 hour", min_uploads: int =
                     "n_uploads", "n_distinct_payloads"))
 
 
+def upload_sessions(images: DataFrame, gap_seconds: int = 1800, slice_seconds: int = 3600,
+                    min_uploads: int = 2) -> DataFrame:
+    """Sessions of uploads of one document, split wherever captures are more than a gap apart.
+
+    A window over all uploads of a document would put a document uploaded
+    millions of times into one task.  Instead sessions are first found
+    inside (document, time slice) windows; then, per document, a window over
+    the slice summaries (one row per non-empty slice) links a slice's first
+    session to the previous slice's last session when the gap between them
+    is small enough.  Sessions with at least ``min_uploads`` uploads are
+    returned with their span and distinct payload count.
+    """
+    gap = gap_seconds * 1_000_000
+    rows = (images.where(F.col("name").isNotNull() & F.col("captured_at").isNotNull())
+            .select(image_id("name").alias("id"), F.unix_micros("captured_at").alias("t"),
+                    F.sha2("imageData", 256).alias("digest"))
+            .withColumn("s", F.floor(F.col("t") / F.lit(slice_seconds * 1_000_000)).cast("long")))
+    in_slice = Window.partitionBy("id", "s").orderBy("t", "digest")
+    prev_t = F.lag("t").over(in_slice)
+    rows = rows.withColumn("_new", (prev_t.isNull() | (F.col("t") - prev_t > F.lit(gap))).cast("int"))
+    rows = rows.withColumn("local", F.sum("_new").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
+    slices = rows.groupBy("id", "s").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"),
+                                         F.max("local").alias("n_local"))
+    by_slice = Window.partitionBy("id").orderBy("s")
+    prev_last, prev_n, prev_s = (F.lag(c).over(by_slice) for c in ("last_t", "n_local", "s"))
+    linked = F.coalesce(F.col("first_t") - prev_last <= F.lit(gap), F.lit(False))
+    slices = slices.select("id", "s", "n_local", linked.alias("linked"), prev_n.alias("prev_n"),
+                           prev_s.alias("prev_s"))
+    # Identity of each slice's first session: its own, the previous slice's
+    # last session, or (through single-session slices) an earlier one.
+    head = ~F.col("linked") | (F.col("prev_n") > 1)
+    own = F.when(~F.col("linked"), F.struct(F.col("s").alias("a"), F.lit(1).cast("long").alias("k"))).otherwise(
+        F.struct(F.col("prev_s").alias("a"), F.col("prev_n").cast("long").alias("k")))
+    first_session = F.last(F.when(head, own), ignorenulls=True).over(
+        by_slice.rowsBetween(Window.unboundedPreceding, 0))
+    firsts = slices.select("id", "s", first_session.alias("first_session"))
+    tagged = rows.join(firsts, ["id", "s"])
+    session = F.when(F.col("local") == 1, F.col("first_session")).otherwise(
+        F.struct(F.col("s").alias("a"), F.col("local").cast("long").alias("k")))
+    per_session = (tagged.withColumn("session", session).groupBy("id", "session")
+                   .agg(F.count(F.lit(1)).alias("n_uploads"), F.min("t").alias("t0"), F.max("t").alias("t1"),
+                        F.count_distinct("digest").alias("n_distinct_payloads")))
+    return (per_session.where(F.col("n_uploads") >= min_uploads)
+            .select("id", F.timestamp_micros("t0").alias("session_start"),
+                    F.timestamp_micros("t1").alias("session_end"), "n_uploads", "n_distinct_payloads"))
+
+
 def approx_distinct_documents(images: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact upload count and HyperLogLog++ estimate of distinct document ids."""
     return images.agg(F.count(F.lit(1)).alias("n_images"),

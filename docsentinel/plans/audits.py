@@ -115,6 +115,11 @@ def upload_bursts(spark: SparkSession, root: str) -> DataFrame:
     return A.upload_bursts(Tables(spark, root).idimage, "1 hour", 2)
 
 
+def upload_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated-upload sessions: uploads of one document less than 30 minutes apart."""
+    return A.upload_sessions(Tables(spark, root).idimage, gap_seconds=1800, slice_seconds=3600, min_uploads=2)
+
+
 def approx_distinct_documents(spark: SparkSession, root: str) -> DataFrame:
     """Exact upload count and approximate distinct document count."""
     return A.approx_distinct_documents(Tables(spark, root).idimage)
@@ -195,3 +200,15 @@ UPLOAD_BURSTS_SQL = f"""SELECT {image_id_sql('name')} AS id,
        CAST(count(*) AS BIGINT) AS n_uploads, CAST(count(DISTINCT imageData) AS BIGINT) AS n_distinct_payloads
 FROM idimage WHERE name IS NOT NULL AND captured_at IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+UPLOAD_SESSIONS_SQL = f"""WITH r AS (
+  SELECT {image_id_sql('name')} AS id, captured_at AS t, imageData FROM idimage
+  WHERE name IS NOT NULL AND captured_at IS NOT NULL),
+f AS (SELECT *, CASE WHEN lag(t) OVER (PARTITION BY id ORDER BY t) IS NULL
+                      OR t - lag(t) OVER (PARTITION BY id ORDER BY t) > INTERVAL 30 MINUTE
+                     THEN 1 ELSE 0 END AS new_session FROM r),
+g AS (SELECT *, sum(new_session) OVER (PARTITION BY id ORDER BY t
+                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT id, timezone('UTC', min(t)) AS session_start, timezone('UTC', max(t)) AS session_end,
+       CAST(count(*) AS BIGINT) AS n_uploads, CAST(count(DISTINCT imageData) AS BIGINT) AS n_distinct_payloads
+FROM g GROUP BY id, session HAVING count(*) >= 2"""

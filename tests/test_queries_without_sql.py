@@ -116,3 +116,12 @@ def test_quantiles_are_ranks_of_labelled_scores(spark, sf):
         for name, p in (("q05", .05), ("q25", .25), ("q50", .5), ("q75", .75), ("q95", .95)):
             rank = np.searchsorted(vals, row[name]) + 1
             assert abs(rank - math.ceil(p * len(vals))) <= 0.01 * len(vals) + 1
+
+
+@pytest.mark.parametrize("slice_seconds", [600, 3600, 3 * 86400])
+def test_sessions_do_not_depend_on_the_slice_length(spark, sf, slice_seconds):
+    from docsentinel.operators.audit import upload_sessions
+    images = Tables(spark, sf).idimage
+    gap = 20 * 86400  # long enough that sessions cross many slices
+    base = sorted(map(tuple, upload_sessions(images, gap, 3600).collect()), key=str)
+    assert sorted(map(tuple, upload_sessions(images, gap, slice_seconds).collect()), key=str) == base
