@@ -15,10 +15,12 @@ across the cluster.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,32 +34,64 @@ from docsentinel.sources.tables import read_table
 
 END = (0).to_bytes(4, "little")
 #: Words whose ids a worker remembers, and characters that it tokenizes at once.
-CACHE_WORDS = 500_000
-GROUP_CHARS = 2_000_000
+CACHE_WORDS = 700_000
+GROUP_CHARS = 4_000_000
+PUNCTUATION = string.punctuation
+#: First code point after the Latin letters that have a simple lower case.
+LATIN_END = "\u0250"
+#: Byte-level tokenizers write a byte as the Latin-1 character of that number, and bytes
+#: without a printable one as the characters from 256 on.
+BYTE_CHARS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordEncoder:
-    """Token ids of texts, for tokenizers that never join tokens across a space.
+    """Token ids of texts, for lower-casing byte-level tokenizers that split at spaces.
 
     Most words of a corpus are repeats, so each is tokenized once and its ids,
-    as little-endian 32-bit numbers, are remembered.
+    as little-endian 32-bit numbers, are remembered.  A new word of Latin
+    letters, perhaps with ASCII punctuation after it, goes straight to the
+    tokenizer's model; all others pass through the whole tokenizer.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
 
+    def _letters(self, word: str) -> bytes:
+        """Ids of a lower-case word of Latin letters."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARS)
+        return b"".join([self.packed[t.id] for t in self.model.tokenize(word)])
+
+    def _encode_new(self, words: set[str]) -> dict[str, bytes]:
+        ids: dict[str, bytes] = {}
+        parts = []  # words of Latin letters, as the word, its letters in lower case, and what follows them
+        whole = {""}
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem.isalpha() and (stem.isascii() or max(stem) < LATIN_END and "\u0130" not in stem):
+                parts.append((word, stem.lower(), word[len(stem):]))
+            else:
+                whole.add(word)
+        whole.update({tail for _, _, tail in parts})
+        listed = list(whole)
+        for word, encoded in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)):
+            ids[word] = b"".join([self.packed[i] for i in encoded.ids])
+        letters = {stem: self._letters(stem) for stem in {stem for _, stem, _ in parts}}
+        ids.update([(word, letters[stem] + ids[tail]) for word, stem, tail in parts])
+        return ids
+
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         split = [t.split(" ") for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        ids = [b"".join(i.to_bytes(4, "little") for i in e.ids)
-               for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        rare = dict(zip(new, ids))
+        new = self._encode_new(set(chain.from_iterable(split)) - self.known.keys())
         room = max(0, CACHE_WORDS - len(self.known))
-        self.known.update(zip(new[:room], ids))
-        known = self.known
+        self.known.update(new)
         for words in split:
-            yield b"".join([known[w] if w in known else rare[w] for w in words])
+            yield b"".join(map(self.known.__getitem__, words))
+        for word in islice(new, room, None):
+            del self.known[word]
 
 
 @lru_cache(maxsize=1)
