@@ -1,14 +1,16 @@
 """Log-bilinear language model, trained with noise-contrastive estimation.
 
-Every word has a vector for each of the two positions before a predicted word,
-and every outcome has a vector and a bias.  The score of an outcome is the
-product of its vector with the sum of the two context vectors.  Outcomes are the
-end of a text, the most frequent words, and classes of all other words by their
-last letters; within a class, words share the probability by their counts.
-
-The normaliser of a context is a sum over outcomes of a product of two factors,
-one for each context word.  So one matrix product gives it for all pairs of
-context words, and each token then costs a few table lookups.
+Every word has a vector as context of the next one, and every outcome has a
+vector and a bias; the score of an outcome is the product of both vectors plus
+the bias.  Outcomes are the end of a text, the most frequent words, and classes
+of all other words by their last letters; within a class, words share the
+probability by their counts.
+
+Training tells the outcomes that follow a context from noise.  Outcomes are few,
+so what the corpus says about them is a table of counts of fixed size, which the
+cluster sums over all texts, and noise needs no draws: its expected effect is
+exact.  One matrix product then gives the normalised log probabilities of all
+outcomes after all contexts, and scoring a token is a lookup.
 """
 
 from __future__ import annotations
@@ -16,8 +18,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,10 @@ END = 0
 #: Words whose counts are sent to the executors; the counts of others are joined.
 KNOWN_WORDS = 200_000
 DIMENSION = 24
-#: Passes over the training texts.  Each trains a copy of the model on every
-#: partition and averages the copies.
-ROUNDS = 2
-STEP_TOKENS = 2048
-NOISE = 64
-LEARNING_RATES = (0.1, 0.05)
-#: The parameters are averaged in so many blocks.
-BLOCKS = 64
+#: Noise outcomes for each true one, and steps of the optimiser.
+NOISE = 20
+STEPS = 80
+LEARNING_RATE = 0.05
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -58,111 +55,75 @@ def class_of(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % CLASSES
 
 
-@dataclass
+@dataclass(frozen=True)
 class Parameters:
-    """All parameters are views of one flat vector."""
-
-    flat: np.ndarray
-
-    @classmethod
-    def fresh(cls, outcome_counts: np.ndarray) -> Parameters:
-        """Random context vectors; biases that give each outcome its frequency."""
-        params = cls(np.random.default_rng(11).normal(0, 0.1, OUTCOMES * (3 * DIMENSION + 1)).astype(np.float32))
-        params.bias[:] = np.log(noise_shares(outcome_counts))
-        return params
+    context: np.ndarray
+    outcome: np.ndarray
+    bias: np.ndarray
 
-    def _part(self, i: int) -> np.ndarray:
-        size = OUTCOMES * DIMENSION
-        return self.flat[i * size:(i + 1) * size].reshape(OUTCOMES, DIMENSION)
+    def scores(self) -> np.ndarray:
+        """Score of every outcome (column) after every context (row)."""
+        return self.context @ self.outcome.T + self.bias
 
-    @property
-    def previous(self) -> np.ndarray:
-        return self._part(0)
+    def log_probabilities(self) -> np.ndarray:
+        """Natural log probability of every outcome after every context."""
+        scores = self.scores()
+        top = scores.max(1, keepdims=True)
+        return scores - top - np.log(np.exp(scores - top).sum(1, keepdims=True))
 
-    @property
-    def before_previous(self) -> np.ndarray:
-        return self._part(1)
 
-    @property
-    def outcome(self) -> np.ndarray:
-        return self._part(2)
+def gradients(params: Parameters, counts: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ascent direction of the noise-contrastive objective for each parameter.
 
-    @property
-    def bias(self) -> np.ndarray:
-        return self.flat[3 * OUTCOMES * DIMENSION:]
-
-
-def noise_shares(outcome_counts: np.ndarray) -> np.ndarray:
-    return (outcome_counts + 1) / (outcome_counts.sum() + len(outcome_counts))
+    ``counts`` has how often each outcome follows each context, and ``noise``
+    the noise expected there.
+    """
+    real = 1 / (1 + noise * np.exp(-np.clip(params.scores(), -60, 60)))
+    error = counts - (counts + counts.sum(1, keepdims=True) * noise) * real
+    return error @ params.outcome, error.T @ params.context, error.sum(0)
 
 
-def _summed(index: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of ``rows`` by ``index``, for all outcomes."""
-    cells = (index[:, None] * DIMENSION + np.arange(DIMENSION)).ravel()
-    return np.bincount(cells, rows.ravel(), OUTCOMES * DIMENSION)
+def fit(counts: np.ndarray) -> Parameters:
+    """Parameters for a table of (context, outcome) counts, by the Adam optimiser."""
+    outcome_counts = counts.sum(0, dtype=np.float64)
+    shares = ((outcome_counts + 1) / (outcome_counts.sum() + len(outcome_counts))).astype(np.float32)
+    rng = np.random.default_rng(11)
+    vectors = rng.normal(0, 0.1, (2, OUTCOMES, DIMENSION)).astype(np.float32)
+    params = Parameters(vectors[0], vectors[1], np.log(shares))
+    parts = (params.context, params.outcome, params.bias)
+    mean, square = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
+    # Frequent contexts count more, but not in proportion, so that rare ones are learned too.
+    balanced = counts / (1 + np.sqrt(counts.sum(1, keepdims=True)))
+    for step in range(1, STEPS + 1):
+        for part, up, m, s in zip(parts, gradients(params, balanced, NOISE * shares), mean, square):
+            m += 0.1 * (up - m)
+            s += 0.01 * (up * up - s)
+            part += LEARNING_RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+    return params
 
 
-def gradient(params: Parameters, context: np.ndarray, target: np.ndarray, noise: np.ndarray,
-             log_noise: np.ndarray) -> np.ndarray:
-    """Ascent direction of the noise-contrastive objective over some tokens.
+class Positions(dict):
+    """Position of each known word; a word of class c that is not known has position -1 - c."""
 
-    The model learns to tell each target from ``noise`` outcomes, drawn with log
-    probability ``log_noise``; all tokens of a step share the same draws.
-    """
-    expected = log_noise + np.log(len(noise))
-    ahead = params.previous[context[0]] + params.before_previous[context[1]]
-    outcome = params.outcome[target]
-    score = np.einsum("ij,ij->i", ahead, outcome) + params.bias[target] - expected[target]
-    true_error = 1 / (1 + np.exp(score))
-    noise_score = ahead @ params.outcome[noise].T + (params.bias - expected)[noise]
-    noise_error = -1 / (1 + np.exp(-noise_score))
-    to_ahead = true_error[:, None] * outcome + noise_error @ params.outcome[noise]
-    return np.concatenate([
-        _summed(context[0], to_ahead), _summed(context[1], to_ahead),
-        _summed(target, true_error[:, None] * ahead) + _summed(noise, noise_error.T @ ahead),
-        np.bincount(target, true_error, OUTCOMES) + np.bincount(noise, noise_error.sum(0), OUTCOMES)])
-
-
-def contexts(outcomes: np.ndarray) -> np.ndarray:
-    """The outcome before each one, and the one before that, within its text."""
-    padded = np.concatenate([[END, END], outcomes])
-    previous, before = padded[1:-1], padded[:-2]
-    return np.stack([previous, np.where(previous == END, END, before)])
-
-
-def train_on(params: Parameters, texts: Iterator[np.ndarray], outcome_counts: np.ndarray, rate: float) -> int:
-    """Train in place on outcome sequences that each end with ``END``; returns the number of tokens."""
-    rng = np.random.default_rng(5)
-    shares = noise_shares(outcome_counts)
-    log_noise, cumulated = np.log(shares).astype(np.float32), np.cumsum(shares)
-    squares = np.full(len(params.flat), 1e-2, np.float32)
-    tokens = 0
-    for target in texts:
-        context = contexts(target)
-        order = rng.permutation(len(target))
-        tokens += len(target)
-        for at in range(0, len(order), STEP_TOKENS):
-            step = order[at:at + STEP_TOKENS]
-            noise = np.minimum(np.searchsorted(cumulated, rng.random(NOISE)), OUTCOMES - 1)
-            up = gradient(params, context[:, step], target[step], noise, log_noise).astype(np.float32) / len(step) * 64
-            squares += up * up
-            params.flat += rate * up / np.sqrt(squares)
-    return tokens
+    def __missing__(self, word: bytes) -> int:
+        return -1 - class_of(word)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent words, in falling order of their counts, and totals of all others by class."""
+    """The most frequent words, in falling order of their counts, and totals of all
+    words without an outcome of their own, by class."""
 
-    position: dict[bytes, int]
+    words: list[bytes]
     counts: np.ndarray
     class_tokens: np.ndarray
     class_words: np.ndarray
     ends: int
+    word_counts: DataFrame | None = None
 
     @property
     def tokens(self) -> int:
-        return int(self.counts[:FREQUENT_WORDS].sum() + self.class_tokens.sum()) + self.ends
+        return int(self.outcome_counts.sum())
 
     @property
     def distinct(self) -> int:
@@ -174,25 +135,6 @@ class Vocabulary:
         frequent[:len(self.counts)] = self.counts[:FREQUENT_WORDS]
         return np.concatenate([[self.ends], frequent, self.class_tokens])
 
-    def outcomes(self, words: list[bytes], positions: np.ndarray) -> np.ndarray:
-        """Outcomes of the words, then ``END``."""
-        out = np.full(len(words) + 1, END, np.int64)
-        out[:-1] = positions + 1
-        for i in np.flatnonzero((positions < 0) | (positions >= FREQUENT_WORDS)):
-            out[i] = 1 + FREQUENT_WORDS + class_of(words[i])
-        return out
-
-    def positions(self, words: list[bytes]) -> np.ndarray:
-        get = self.position.get
-        return np.fromiter((get(w, -1) for w in words), np.int64, len(words))
-
-
-@dataclass(frozen=True)
-class WordModel:
-    vocabulary: Vocabulary
-    parameters: np.ndarray
-    word_counts: DataFrame
-
 
 def count_words(texts: DataFrame, text: str) -> DataFrame:
     """``word``, ``class`` and ``n`` over all texts.  The empty word counts the ends."""
@@ -211,8 +153,13 @@ def count_words(texts: DataFrame, text: str) -> DataFrame:
             .groupBy("word").agg(F.first("class").alias("class"), F.sum("n").alias("n")))
 
 
-def read_vocabulary(word_counts: DataFrame) -> Vocabulary:
-    """The words to send out: as many of the most frequent as ``KNOWN_WORDS`` allows."""
+def learn_vocabulary(texts: DataFrame, text: str = "text") -> Vocabulary:
+    """Words of all texts; a null text is empty.
+
+    The counts of all words are stored in the run's folder of the shared storage.
+    As many of the most frequent as ``KNOWN_WORDS`` allows are kept at hand.
+    """
+    word_counts = materialize(count_words(texts, text), run_folder(texts.sparkSession, "word-counts"))
     words = word_counts.where("word != ''").withColumn("level", F.floor(F.log2("n") * 8))
     lowest, room = float("inf"), KNOWN_WORDS
     for level, size in sorted(map(tuple, words.groupBy("level").count().collect()), reverse=True):
@@ -222,7 +169,7 @@ def read_vocabulary(word_counts: DataFrame) -> Vocabulary:
         lowest = level
     known = words.where(F.col("level") >= lowest).select("word", "class", "n").toArrow()
     order = np.lexsort((known.column("word").to_numpy(), -known.column("n").to_numpy()))
-    listed = known.column("word").take(pa.array(order)).to_pylist()
+    listed = [w.encode() for w in known.column("word").take(pa.array(order)).to_pylist()]
     counts = known.column("n").to_numpy()[order]
     class_tokens, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for row in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
@@ -231,123 +178,120 @@ def read_vocabulary(word_counts: DataFrame) -> Vocabulary:
     class_tokens -= np.bincount(own, counts[:FREQUENT_WORDS], CLASSES)
     class_words -= np.bincount(own, minlength=CLASSES)
     ends = word_counts.where("word = ''").agg(F.sum("n")).first()[0] or 0
-    return Vocabulary({w.encode(): i for i, w in enumerate(listed)}, counts, class_tokens, class_words, int(ends))
+    return Vocabulary(listed, counts, class_tokens, class_words, int(ends), word_counts)
 
 
-def train_word_model(texts: DataFrame, text: str = "text") -> WordModel:
-    """Train on all texts; a null text is empty.
+def encode_texts(df: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every whole text as a stored row, read once for training and scoring.
 
-    Word counts go to a table in the run's folder of the shared storage.  The
-    model has a fixed number of parameters, whatever the size of the corpus.
-    With no texts, all outcomes are equally likely.
+    Holds a ``row`` number, the key, ``n_tokens``, ``outcomes`` (16-bit numbers,
+    the last is ``END``), and what the known words contribute to the scores: the
+    number ``n_known``, ``base`` and ``in_class``.  ``rare`` lists the other words.
     """
-    spark = texts.sparkSession
-    counts = materialize(count_words(texts, text), run_folder(spark, "word-counts"))
-    vocabulary = read_vocabulary(counts)
-    outcome_counts = vocabulary.outcome_counts
-    params = Parameters.fresh(outcome_counts)
-    sent_vocabulary = spark.sparkContext.broadcast(vocabulary)
-    for rate in LEARNING_RATES[:ROUNDS] if vocabulary.ends else ():
-        start = spark.sparkContext.broadcast(params.flat)
-
-        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, words = Parameters(start.value.copy()), sent_vocabulary.value
-
-            def sequences() -> Iterator[np.ndarray]:
-                for batch in batches:
-                    split = (words_of(v.as_py()) for v in batch.column(0))
-                    if found := [words.outcomes(w, words.positions(w)) for w in split]:
-                        yield np.concatenate(found)
-
-            tokens = train_on(own, sequences(), outcome_counts, rate)
-            blocks = np.array_split(own.flat * np.float32(tokens), BLOCKS)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(range(BLOCKS), pa.int32()), pa.array([float(tokens)] * BLOCKS),
-                pa.array([b.tobytes() for b in blocks], pa.binary())], names=["block", "tokens", "sums"])
+    spark = df.sparkSession
+    sent = spark.sparkContext.broadcast(replace(vocabulary, word_counts=None))
+    schema = T.StructType([
+        T.StructField("row", T.LongType()), T.StructField(key, df.schema[key].dataType),
+        T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+        T.StructField("base", T.DoubleType()), T.StructField("in_class", T.DoubleType()),
+        T.StructField("outcomes", T.BinaryType()), T.StructField("rare", T.ArrayType(T.StringType()))])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = sent.value
+        position = Positions((w, i) for i, w in enumerate(known.words)).__getitem__
+        outcome = np.arange(1, len(known.words) + 1)
+        outcome[FREQUENT_WORDS:] = [1 + FREQUENT_WORDS + class_of(w) for w in known.words[FREQUENT_WORDS:]]
+        count_log = np.log10(known.counts + 1.0)
+        class_log = np.log10(known.class_tokens + known.class_words + 1)
+        total_log = np.log10(known.tokens + known.distinct + 1)
+        end_log = np.log10(known.ends + 1)
+        for batch in batches:
+            rows, rare, offsets = [], [], [0]
+            for value in batch.column(2):
+                words = words_of(value.as_py())
+                at = np.fromiter(map(position, words), np.int64, len(words))
+                missing = np.flatnonzero(at < 0)
+                logs = np.zeros(len(words))
+                coded = np.zeros(len(words) + 1, np.uint16)
+                found = at >= 0
+                logs[found] = count_log[at[found]]
+                coded[:-1][found] = outcome[at[found]]
+                coded[missing] = FREQUENT_WORDS - at[missing]
+                classes = coded[:-1][coded[:-1] > FREQUENT_WORDS] - np.uint16(1 + FREQUENT_WORDS)
+                rare += [words[i] for i in missing]
+                offsets.append(len(rare))
+                rows.append((len(coded), len(words) - len(missing) + (known.ends > 0),
+                             logs.sum() + end_log - len(coded) * total_log,
+                             logs[coded[:-1] > FREQUENT_WORDS].sum() - class_log[classes].sum(), coded.tobytes()))
+            columns = list(zip(*rows)) or [()] * 5
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rare, pa.binary()).cast(pa.string()))
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), *map(pa.array, columns, types), lists], names=schema.names)
 
-        def average(block: pa.Table) -> pa.Table:
-            sums = np.sum([np.frombuffer(b.as_buffer(), np.float32) for b in block.column("sums")], 0, np.float64)
-            mean = (sums / sum(block.column("tokens").to_pylist())).astype(np.float32)
-            return pa.table({"block": block.column("block")[:1], "mean": pa.array([mean.tobytes()], pa.binary())})
+    numbered = df.select(F.monotonically_increasing_id().alias("row"), key, text)
+    return materialize(numbered.mapInArrow(encode, schema), run_folder(spark, "encoded-texts"))
+
+
+def train(encoded: DataFrame) -> Parameters:
+    """Parameters learned from all encoded texts.  With no texts, all outcomes are
+    equally likely."""
 
-        means = (texts.select(text).mapInArrow(train, "block int, tokens double, sums binary").where("tokens > 0")
-                 .groupBy("block").applyInArrow(average, "block int, mean binary").collect())
-        params = Parameters(np.concatenate([np.frombuffer(r.mean, np.float32) for r in sorted(means)]))
-    return WordModel(vocabulary, params.flat, counts)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(OUTCOMES * OUTCOMES, np.int64)
+        for batch in batches:
+            # The end of a text is the context of the next one's first word.
+            outcomes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16).astype(np.int64)
+            total += np.bincount(previous(outcomes) * OUTCOMES + outcomes, minlength=len(total))
+        rows = total.reshape(OUTCOMES, OUTCOMES)
+        used = np.flatnonzero(rows.any(1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array([rows[i].tobytes() for i in used], pa.binary())],
+            names=["context", "counts"])
 
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.sum([np.frombuffer(c.as_buffer(), np.int64) for c in rows.column("counts")], 0)
+        return pa.table({"context": rows.column("context")[:1],
+                         "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
-@lru_cache(maxsize=1)
-def _tables(flat: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Scores by (context word, outcome) for both positions, and the log normaliser
-    by (previous word, word before it); the biases are in the first."""
-    params = Parameters(np.frombuffer(flat, np.float32))
-    near = params.previous @ params.outcome.T + params.bias
-    far = params.before_previous @ params.outcome.T
-    near_top, far_top = near.max(1, keepdims=True), far.max(1, keepdims=True)
-    total = np.exp(near - near_top) @ np.exp(far - far_top).T
-    return np.stack([near, far]), np.log(np.maximum(total, 1e-37)) + near_top + far_top.T
+    schema = "context int, counts binary"
+    counts = np.zeros((OUTCOMES, OUTCOMES), np.float32)
+    for row in encoded.select("outcomes").mapInArrow(count, schema).groupBy("context").applyInArrow(add, schema).collect():
+        counts[row.context] = np.frombuffer(row.counts, np.float32)
+    return fit(counts)
 
 
-def log_probabilities(flat: bytes, outcomes: np.ndarray) -> np.ndarray:
-    """Natural log probability of each outcome of a text after the two before it."""
-    (near, far), normaliser = _tables(flat)
-    previous, before = contexts(outcomes)
-    return near[previous, outcomes] + far[before, outcomes] - normaliser[previous, before]
+def previous(outcomes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[END], outcomes[:-1]])[:len(outcomes)]
 
 
-def score_texts(df: DataFrame, model: WordModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Log10 probability of every whole text.
+def score_encoded(encoded: DataFrame, vocabulary: Vocabulary, params: Parameters, key: str = "doc_id") -> DataFrame:
+    """Log10 probability of every encoded text.
 
     Returns the key, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
     in training), ``base_score`` (add-one unigram model) and ``score`` (this
-    model).  A null text is empty.  Rows stay one to one, repeated keys too;
-    columns other than the key and the text are not read.
+    model).  A null text is empty.  Rows stay one to one, repeated keys too.
     """
-    spark = df.sparkSession
-    vocabulary = model.vocabulary
-    known_log = np.log10(np.concatenate([vocabulary.counts, [0]]) + 1.0)  # position -1 is an unknown word
-    class_log = np.log10(vocabulary.class_tokens + vocabulary.class_words + 1)
-    total_log = np.log10(vocabulary.tokens + vocabulary.distinct + 1)
-    end_log = np.log10(vocabulary.ends + 1)
-    sent = spark.sparkContext.broadcast((vocabulary, model.parameters.tobytes()))
-    schema = T.StructType([
-        T.StructField("row", T.LongType()), T.StructField(key, df.schema[key].dataType),
-        T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
-        T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType()),
-        T.StructField("rare", T.ArrayType(T.StringType()))])
+    sent = encoded.sparkSession.sparkContext.broadcast(params)
+    fields = [f for f in encoded.schema if f.name not in ("outcomes", "rare")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, flat = sent.value
+        table = sent.value.log_probabilities() / np.log(10)
         for batch in batches:
-            rows, rare, offsets = [], [], [0]
-            for value in batch.column(2):
-                split = words_of(value.as_py())
-                positions = words.positions(split)
-                outcomes = words.outcomes(split, positions)
-                logs = known_log[positions]
-                in_class = outcomes[:-1] > FREQUENT_WORDS
-                within = logs[in_class] - class_log[outcomes[:-1][in_class] - 1 - FREQUENT_WORDS]
-                missing = np.flatnonzero(positions < 0)
-                rare += [split[i] for i in missing]
-                offsets.append(len(rare))
-                rows.append((len(outcomes), len(split) - len(missing) + (words.ends > 0),
-                             logs.sum() + end_log - len(outcomes) * total_log,
-                             log_probabilities(flat, outcomes).sum(dtype=np.float64) / np.log(10) + within.sum()))
-            n_tokens, n_known, base, own = zip(*rows) if rows else ((), (), (), ())
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(rare, pa.binary()).cast(pa.string()))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
-                pa.array(base, pa.float64()), pa.array(own, pa.float64()), lists], names=schema.names)
+            texts = (np.frombuffer(t.as_buffer(), np.uint16).astype(np.int64) for t in batch.column(0))
+            logs = [table[previous(t), t].sum(dtype=np.float64) for t in texts]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(logs, pa.float64())],
+                                             names=[f.name for f in fields] + ["ordered"])
 
-    numbered = df.select(F.monotonically_increasing_id().alias("row"), key, text)
-    scored = materialize(numbered.mapInArrow(score, schema), run_folder(spark, "word-scores"))
+    scored = encoded.select("outcomes", *[f.name for f in fields]).mapInArrow(
+        score, T.StructType([*fields, T.StructField("ordered", T.DoubleType())]))
     # A rare word has the same count in both models, so one sum completes both scores.
-    found = (scored.select("row", F.explode("rare").alias("word")).join(model.word_counts, "word")
+    found = (encoded.select("row", F.explode("rare").alias("word")).join(vocabulary.word_counts, "word")
              .groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
     more = F.coalesce(F.col("more"), F.lit(0.0))
     return scored.join(found, "row", "left").select(
         key, "n_tokens", (F.col("n_known") + F.coalesce(F.col("more_known"), F.lit(0))).alias("n_known"),
-        (F.col("base_score") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        (F.col("base") + more).alias("base_score"), (F.col("ordered") + F.col("in_class") + more).alias("score"))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +299,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     id, is held out from training."""
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    model = train_word_model(docs.where(~held_out))
-    return score_texts(docs, model).select(
+    vocabulary = learn_vocabulary(docs.where(~held_out))
+    encoded = encode_texts(docs, vocabulary)
+    params = train(encoded.where(~held_out))
+    return score_encoded(encoded, vocabulary, params).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        F.lit(vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score")
