@@ -1,9 +1,9 @@
 """Per-image decoding helpers used inside Arrow batches on executors.
 
-Pillow is used when it is installed.  Without it, PNG files are decoded
-here with zlib and NumPy (every colour type, bit depths 1 to 16, Adam7
-interlacing), and JPEG files are checked for a complete marker structure and
-their size read from the frame header; their pixels need Pillow.
+The structure of every file is checked here; that also gives its size.  Pixels
+come from Pillow when it is installed.  Without it, PNG files are decoded with
+zlib and NumPy (every colour type, bit depths 1 to 16, Adam7 interlacing), and
+the pixels of JPEG files are unavailable.
 
 A file is valid only when it is complete: every chunk present with a
 correct CRC, a finished compressed stream holding every scanline, and the
@@ -38,6 +38,10 @@ ADAM7 = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (
 JPEG_SOF = {0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD, 0xCE, 0xCF}
 
 
+# Largest image that is decoded; a small file can claim any size.
+MAX_PIXELS = 100_000_000
+
+
 class ImageError(ValueError):
     """The bytes are not a complete, valid image file."""
 
@@ -65,42 +69,37 @@ def _chunks(data: bytes):
         pos = end + 4
 
 
-def _unfilter(raw: np.ndarray, offset: int, rows: int, row_bytes: int, bpp: int) -> tuple[np.ndarray, int]:
-    """Undo PNG scanline filters for one image or pass; returns (rows x row_bytes, next offset)."""
-    out = np.zeros((rows, row_bytes), dtype=np.uint8)
-    prev = np.zeros(row_bytes, dtype=np.int32)
-    for y in range(rows):
-        ftype = int(raw[offset])
-        line = raw[offset + 1:offset + 1 + row_bytes].astype(np.int32)
-        offset += 1 + row_bytes
-        if ftype == 0:
-            cur = line
-        elif ftype == 1:
-            pad = (-row_bytes) % bpp
-            cur = np.cumsum(np.concatenate([line, np.zeros(pad, np.int32)]).reshape(-1, bpp), axis=0)
-            cur = (cur.reshape(-1)[:row_bytes]) & 0xFF
-        elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype in (3, 4):
-            cur = np.zeros(row_bytes, dtype=np.int32)
-            for i in range(0, row_bytes, bpp):
-                j = slice(i, min(i + bpp, row_bytes))
-                n = j.stop - j.start
-                left = cur[i - bpp:i - bpp + n] if i >= bpp else np.zeros(n, np.int32)
-                up = prev[j]
-                if ftype == 3:
-                    cur[j] = (line[j] + (left + up) // 2) & 0xFF
-                else:
-                    upleft = prev[i - bpp:i - bpp + n] if i >= bpp else np.zeros(n, np.int32)
-                    p = left + up - upleft
-                    pa, pb, pc = np.abs(p - left), np.abs(p - up), np.abs(p - upleft)
-                    pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, up, upleft))
-                    cur[j] = (line[j] + pred) & 0xFF
-        else:
-            raise ImageError("PNG filter type out of range")
-        out[y] = cur
-        prev = cur
-    return out, offset
+def _unfilter(lines: np.ndarray, bpp: int) -> np.ndarray:
+    """Undo PNG scanline filters of one image or pass.
+
+    ``lines`` has one row per scanline, its first byte the filter type.  Filters
+    that depend on the pixel to the left and on the line above are undone one
+    anti-diagonal at a time, since its pixels do not depend on each other.
+    """
+    kinds, data = lines[:, 0], lines[:, 1:]
+    height, row_bytes = data.shape
+    if not (kinds > 2).any():
+        out = np.zeros_like(data)
+        above = np.zeros(row_bytes, np.uint8)
+        for y in range(height):
+            if kinds[y] == 1:
+                above = np.cumsum(data[y].reshape(-1, bpp), axis=0, dtype=np.uint8).ravel()
+            else:
+                above = data[y] + above if kinds[y] == 2 else data[y]
+            out[y] = above
+        return out
+    width = row_bytes // bpp
+    data = data.reshape(height, width, bpp)
+    out = np.zeros((height + 1, width + 1, bpp), np.int16)  # a line above and a pixel to the left, both zero
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+        nearest = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        predicted = np.choose(kinds[y, None], [np.int16(0), left, up, (left + up) >> 1, nearest])
+        out[y + 1, x + 1] = (data[y, x] + predicted) & 0xFF
+    return out[1:, 1:].astype(np.uint8).reshape(height, row_bytes)
 
 
 def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:
@@ -116,6 +115,20 @@ def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndar
     return vals.reshape(h, width, channels)
 
 
+def _inflate(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` bytes of a complete stream, without inflating more than that."""
+    inflater = zlib.decompressobj()
+    try:
+        raw = inflater.decompress(data, size + 1)
+        if len(raw) <= size and not inflater.eof:
+            raw += inflater.decompress(inflater.unconsumed_tail, size + 1 - len(raw))
+    except zlib.error as err:
+        raise ImageError(f"PNG data is corrupt: {err}") from err
+    if len(raw) != size or not inflater.eof:
+        raise ImageError("PNG data does not match the size of the image")
+    return np.frombuffer(raw, np.uint8)
+
+
 def decode_png(data: bytes, pixels: bool = True) -> tuple[int, int, np.ndarray | None]:
     """``(height, width, rgb)`` of a complete PNG file; ``rgb`` is (h, w, 3) uint8."""
     if not data.startswith(PNG_SIGNATURE):
@@ -130,7 +143,9 @@ def decode_png(data: bytes, pixels: bool = True) -> tuple[int, int, np.ndarray |
                 raise ImageError("PNG does not start with IHDR")
             header = struct.unpack(">IIBBBBB", body)
         elif ctype == b"PLTE":
-            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3) if len(body) % 3 == 0 else None
+            if not body or len(body) % 3:
+                raise ImageError("PNG palette is invalid")
+            palette = np.frombuffer(body, dtype=np.uint8).reshape(-1, 3)
         elif ctype == b"IDAT":
             idat.append(body)
         elif ctype == b"IEND":
@@ -146,33 +161,28 @@ def decode_png(data: bytes, pixels: bool = True) -> tuple[int, int, np.ndarray |
         raise ImageError("palette PNG without palette")
     if not idat:
         raise ImageError("PNG has no image data")
-    inflater = zlib.decompressobj()
-    try:
-        raw = inflater.decompress(b"".join(idat))
-    except zlib.error as err:
-        raise ImageError(f"PNG data is corrupt: {err}") from err
-    if not inflater.eof:
-        raise ImageError("PNG data stream is incomplete")
+    if width * height > MAX_PIXELS:
+        raise ImageError("PNG is too large")
     channels = PNG_CHANNELS[ctype_]
     bits_pp = channels * depth
-    bpp = max(1, bits_pp // 8)
-    passes = ADAM7 if interlace else ((0, 0, 1, 1),)
     geometry = []
     need = 0
-    for x0, y0, dx, dy in passes:
+    for x0, y0, dx, dy in ADAM7 if interlace else ((0, 0, 1, 1),):
         pw, ph = -(-(width - x0) // dx), -(-(height - y0) // dy)
         if pw > 0 and ph > 0:
             row_bytes = -(-(pw * bits_pp) // 8)
             geometry.append((x0, y0, dx, dy, pw, ph, row_bytes))
             need += ph * (1 + row_bytes)
-    if len(raw) < need:
-        raise ImageError("PNG data holds too few scanlines")
-    buf = np.frombuffer(raw, dtype=np.uint8)
-    image = np.zeros((height, width, channels), dtype=np.uint16 if depth == 16 else np.uint8)
+    raw = _inflate(b"".join(idat), need)
+    image = np.zeros((height, width, channels), np.uint16 if depth == 16 else np.uint8) if pixels else None
     offset = 0
     for x0, y0, dx, dy, pw, ph, row_bytes in geometry:
-        rows, offset = _unfilter(buf, offset, ph, row_bytes, bpp)
-        image[y0::dy, x0::dx] = _samples(rows, pw, channels, depth)
+        lines = raw[offset:offset + ph * (1 + row_bytes)].reshape(ph, 1 + row_bytes)
+        offset += lines.size
+        if lines[:, 0].max() > 4:
+            raise ImageError("PNG filter type out of range")
+        if pixels:
+            image[y0::dy, x0::dx] = _samples(_unfilter(lines, max(1, bits_pp // 8)), pw, channels, depth)
     if not pixels:
         return height, width, None
     return height, width, _to_rgb(image, ctype_, depth, palette)
@@ -252,13 +262,19 @@ def probe_image(data: bytes) -> tuple[int, int]:
 
 
 def decode_rgb(data: bytes) -> np.ndarray:
-    """(h, w, 3) uint8 pixels of a complete PNG or JPEG; grey and alpha become RGB."""
-    if data.startswith(PNG_SIGNATURE):
-        return decode_png(data)[2]
-    if data.startswith(JPEG_SOI):
-        jpeg_size(data)
-        if _PIL is None:
-            raise UnsupportedImage("JPEG pixels need Pillow")
-        with _PIL.open(io.BytesIO(data)) as img:
-            return np.asarray(img.convert("RGB"))
-    raise ImageError("neither PNG nor JPEG")
+    """(h, w, 3) uint8 pixels of a complete PNG or JPEG; grey and alpha become RGB.
+
+    Raises ImageError for whatever is wrong with the file.
+    """
+    probe_image(data)
+    try:
+        if _PIL is not None:
+            with _PIL.open(io.BytesIO(data)) as img:
+                return np.asarray(img.convert("RGB"))
+        if data.startswith(PNG_SIGNATURE):
+            return decode_png(data)[2]
+    except ImageError:
+        raise
+    except Exception as err:
+        raise ImageError(f"pixels cannot be decoded: {err}") from err
+    raise UnsupportedImage("JPEG pixels need Pillow")

@@ -1,6 +1,7 @@
 """PNG and JPEG checks on files built in the test, valid and broken."""
 
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -85,6 +86,33 @@ def test_broken_pngs_are_rejected():
         probe_image(b"GIF89a" + bytes(100))
 
 
+@pytest.mark.parametrize("kind", [3, 4])
+def test_large_images_with_left_and_up_filters_are_fast(kind):
+    # Random filtered bytes are a valid image, whatever it shows.
+    lines = RNG.integers(0, 256, (630, 3001), dtype=np.uint8)
+    lines[:, 0] = kind
+    png = (b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", struct.pack(">IIBBBBB", 1000, 630, 8, 2, 0, 0, 0))
+           + _chunk(b"IDAT", zlib.compress(lines.tobytes(), 0)) + _chunk(b"IEND", b""))
+    start = time.process_time()
+    assert probe_image(png) == (630, 1000)
+    checked = time.process_time()
+    decode_png(png)
+    assert checked - start < 0.05 and time.process_time() - checked < 1
+
+
+def test_streams_of_the_wrong_size_and_empty_palettes_are_rejected():
+    # Corrupted files made up for the test.
+    def png(size, data, color_type=2, more=b""):
+        return (b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", struct.pack(">IIBBBBB", *size, 8, color_type, 0, 0, 0)) + more
+                + _chunk(b"IDAT", zlib.compress(data)) + _chunk(b"IEND", b""))
+
+    assert probe_image(png((2, 2), bytes(14))) == (2, 2)
+    for broken in [png((2, 2), bytes(200_000_000)), png((2, 2), bytes(13)), png((60_000, 60_000), bytes(14)),
+                   png((2, 2), bytes(6), 3, _chunk(b"PLTE", b"")), png((2, 2), b"\x05" * 14)]:
+        with pytest.raises(ImageError):
+            decode_rgb(broken)
+
+
 def _jpeg(height=10, width=12, scan=b"\x12\xff\x00\x34\xff\xd0\x56") -> bytes:
     sof = b"\xff\xc0" + struct.pack(">HBHHB", 11, 8, height, width, 1) + b"\x01\x11\x00"
     sos = b"\xff\xda" + struct.pack(">HB", 8, 1) + b"\x01\x00\x00\x3f\x00"
