@@ -1,5 +1,83 @@
-"""Preparation of the documents table for language-model training, in stages."""
+"""Preparation of the documents table for language-model training, in stages.
+
+Each stage takes the documents that the one before it kept, and ``run`` stores
+them in between, so a failed run loses one stage at most.
+"""
 
 from __future__ import annotations
 
-STAGES: list = []
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from docsentinel.llm.contamination import find_contamination
+from docsentinel.llm.grouping import join_measured
+from docsentinel.llm.language import UNKNOWN, identify_languages, learn_languages
+from docsentinel.llm.line_dedup import drop_repeated_lines
+from docsentinel.llm.near_copies import find_near_copies
+from docsentinel.llm.packing import pack_documents
+from docsentinel.session import cut_lineage, run_folder
+from docsentinel.sources.csv_io import materialize
+from docsentinel.sources.tables import read_table
+
+#: A text belongs to no known language if the nearest one has a smaller share of its n-grams.
+MIN_COVERAGE = 0.15
+SEQUENCE_TOKENS = 2048
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose id is not listed."""
+    listed = cut_lineage(rejected.select("doc_id").distinct())
+    return join_measured(docs, listed, "doc_id", "left_anti")
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts without letters and texts in none of the labelled languages."""
+    filters = learn_languages(docs)
+    found = identify_languages(docs, filters)
+    unknown = F.col("lang_pred") == UNKNOWN
+    if filters.languages:
+        unknown |= F.col("coverage") < MIN_COVERAGE
+    return _without(docs, found.where(unknown))
+
+
+def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop lines that repeat elsewhere, and documents that hold nothing else."""
+    left = drop_repeated_lines(docs)
+    emptied = (F.size("lines_dropped") > 0) & (F.trim(F.translate("text", "\n\t\r", "   ")) == "")
+    return (left.where(~F.coalesce(emptied, F.lit(False)))
+            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+
+
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return _without(docs, find_near_copies(docs).where(~F.col("keep")))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, found.where("contaminated"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Place the tokenized documents in training sequences."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
+STAGES = [
+    ("language", keep_known_languages),
+    ("lines", drop_repeated_text),
+    ("near copies", keep_one_of_near_copies),
+    ("contamination", drop_contaminated),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed sequences of all documents that pass every stage."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), run_folder(spark, f"corpus-{name.replace(' ', '-')}"))
+    return docs
