@@ -34,8 +34,9 @@ def feature_columns_of(df: DataFrame, prefix: str = FEATURE_PREFIX) -> list[str]
 
 def feature_vector(df: DataFrame, prefix: str = FEATURE_PREFIX) -> Column:
     """One ``array<float>`` of the wide feature columns in numeric order."""
-    cols = feature_columns_of(df, prefix)
-    return F.array(*[F.col(c) for c in cols]).cast(T.ArrayType(T.FloatType()))
+    # One parsed expression: hundreds of separate column calls take a second.
+    listed = ", ".join(f"`{c}`" for c in feature_columns_of(df, prefix))
+    return F.expr(f"cast(array({listed}) as array<float>)")
 
 
 def assemble_features(df: DataFrame, prefix: str = FEATURE_PREFIX, out: str = "features") -> DataFrame:

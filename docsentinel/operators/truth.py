@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from docsentinel.functions.flags import parse_fraud_flag
 from docsentinel.functions.ids import clean_id, image_id, strip_ws
+from docsentinel.session import cut_lineage
 
 LABEL_EXPORT_COLUMNS = ["id", "isfraud", "fraudpattern", "birthday", "ethnicity", "class", "eye_color"]
 
@@ -66,12 +67,14 @@ def label_images(images: DataFrame, truth: DataFrame, default_label: int | None
 def truth_keys(idlabel: DataFrame, idmeta: DataFrame) -> DataFrame:
     """Distinct cleaned truth ids with ``isfraud``: 0 when listed as genuine, else 1.
 
-    One row per cleaned id, so joining to it never fans out.
+    One row per cleaned id, so joining to it never fans out.  The result is
+    stored: Spark splits the hot key of a join only if neither side is an
+    aggregation.
     """
     keys = (idlabel.select(clean_id("id").alias("key"), F.lit(0).alias("is_genuine"))
             .unionByName(idmeta.select(clean_id("id").alias("key"), F.lit(1).alias("is_genuine"))))
-    return (keys.where(F.col("key").isNotNull())
-            .groupBy("key").agg((F.lit(1) - F.max("is_genuine")).alias("isfraud")))
+    return cut_lineage(keys.where(F.col("key").isNotNull())
+                       .groupBy("key").agg((F.lit(1) - F.max("is_genuine")).alias("isfraud")))
 
 
 def attach_ground_truth(features: DataFrame, idlabel: DataFrame, idmeta: DataFrame) -> DataFrame:
@@ -89,6 +92,6 @@ def attach_ground_truth(features: DataFrame, idlabel: DataFrame, idmeta: DataFra
 
 def unmatched_ids(features: DataFrame, idlabel: DataFrame, idmeta: DataFrame) -> DataFrame:
     """Embedding rows with no truth row, id as stored; complements ``attach_ground_truth``."""
-    keys = truth_keys(idlabel, idmeta)
+    keys = idlabel.select(clean_id("id").alias("key")).union(idmeta.select(clean_id("id").alias("key")))
     f = features.withColumn("_key", strip_ws("id"))
     return f.join(keys, f["_key"] == keys["key"], "left_anti").drop("_key")

@@ -11,7 +11,7 @@ from docsentinel.functions.flags import parse_fraud_flag
 from docsentinel.functions.ids import image_id, strip_ws
 from docsentinel.operators import audit as A
 from docsentinel.operators.scoring import feature_vector
-from docsentinel.operators.truth import narrow_truth, truth_keys
+from docsentinel.operators.truth import label_images, narrow_truth, truth_keys
 from docsentinel.plans.result_sql import (
     FLAG_SQL, KEYS_CTE, NARROW_TRUTH_CTE, image_id_sql, strip_sql)
 from docsentinel.sources.tables import Tables
@@ -51,24 +51,23 @@ def null_audit(spark: SparkSession, root: str) -> DataFrame:
         "idmeta": (t.idmeta, ["id"]),
         "truth": (truth, ["id", "label"]),
     })
-    payload_nulls = A.labelled_image_count(t.idimage, truth, F.col("imageData").isNull()).select(
-        F.lit("labelled_images").alias("stage"), F.lit("imageData").alias("column_name"),
-        F.col("n").alias("n_null"))
-    label_nulls = spark.range(1).select(
-        F.lit("labelled_images").alias("stage"), F.lit("label").alias("column_name"),
-        F.lit(0).cast("long").alias("n_null"))
-    return stages.unionByName(payload_nulls).unionByName(label_nulls)
+    labelled = label_images(t.idimage.select("name", F.col("imageData").isNull().alias("no_payload")), truth)
+    counts = labelled.agg(F.count_if("no_payload").alias("imageData"), F.count_if(F.col("label").isNull()).alias("label"))
+    nulls = counts.unpivot([], ["imageData", "label"], "column_name", "n_null")
+    return stages.unionByName(nulls.withColumn("stage", F.lit("labelled_images")))
 
 
 def duplicate_id_audit(spark: SparkSession, root: str) -> DataFrame:
     """Ids on more than one row of each input table, with distinct-row counts.
 
-    Whole rows are compared in an exact narrow form: image payloads by
-    SHA-256 digest, the 512 embedding columns as one vector.
+    Whole rows are compared in a narrow form: image payloads by SHA-256 digest,
+    the 512 embedding columns by two 64-bit hashes.
     """
     t = Tables(spark, root)
     images = t.idimage.select("name", F.sha2("imageData", 256).alias("digest"), "captured_at")
-    features = t.clip_features.select("id", feature_vector(t.clip_features).alias("features"))
+    vector = feature_vector(t.clip_features)
+    features = t.clip_features.select("id", F.xxhash64(F.lit(1), vector).alias("digest"),
+                                      F.xxhash64(F.lit(2), vector).alias("digest_2"))
     return (A.duplicate_keys(images, image_id("name"), "idimage")
             .unionByName(A.duplicate_keys(t.idlabel, F.col("id"), "idlabel"))
             .unionByName(A.duplicate_keys(t.idmeta, F.col("id"), "idmeta"))

@@ -1,13 +1,15 @@
 """Jobs that write tables and read them back: CSV exports, labelled embeddings,
 the combined truth table, scored copies and the prediction report job.
 
-Outputs go to a fresh folder under the shared checkpoint root unless a path
-is given; every write replaces earlier output at its path.
+Unless a path is given, jobs write to a folder of their own for each data folder,
+below the shared checkpoint root, and round trips to a fresh one.  Every write
+replaces earlier output at its path.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -16,9 +18,9 @@ from docsentinel.operators import reports as R
 from docsentinel.operators.scoring import DenseHead, assemble_features, score_wide
 from docsentinel.operators.truth import attach_ground_truth, unmatched_ids, wide_truth
 from docsentinel.plans.result_sql import FEATURE_LIST, KEYS_CTE, SCORED_CTE, strip_sql
-from docsentinel.session import run_folder
+from docsentinel.session import cut_lineage, job_folder, run_folder
 from docsentinel.sources import csv_io
-from docsentinel.sources.schemas import FEATURE_DIM, IDLABEL
+from docsentinel.sources.schemas import IDLABEL
 from docsentinel.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -27,22 +29,22 @@ log = logging.getLogger(__name__)
 def image_csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the image table as header CSV and read it back with unbounded fields."""
     out = out or run_folder(spark, "idimage-csv")
-    csv_io.write_csv(Tables(spark, root).idimage.select("name", "imageData"), out)
-    return csv_io.read_images_csv(spark, out)
+    written = csv_io.write_csv(Tables(spark, root).idimage.select("name", "imageData"), out)
+    return csv_io.read_images_csv(spark, out, written.multi_line)
 
 
 def label_export_csv_read(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the label export as header CSV and read it back with every column as text."""
     out = out or run_folder(spark, "idlabel-csv")
-    csv_io.write_csv(Tables(spark, root).idlabel, out)
-    return csv_io.read_csv_strings(spark, out).select(*IDLABEL.names)
+    written = csv_io.write_csv(Tables(spark, root).idlabel, out)
+    return csv_io.read_csv_strings(spark, out, written.multi_line).select(*IDLABEL.names)
 
 
 def wide_features_csv_round_trip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write embeddings as wide CSV and read them back typed, as a vector column."""
     out = out or run_folder(spark, "features-csv")
-    csv_io.write_csv(Tables(spark, root).clip_features, out)
-    return csv_io.read_wide_features(spark, out).select("id", "features")
+    written = csv_io.write_csv(Tables(spark, root).clip_features, out)
+    return csv_io.read_wide_features(spark, out, multi_line=written.multi_line).select("id", "features")
 
 
 def feature_vector_assembly(spark: SparkSession, root: str) -> DataFrame:
@@ -66,32 +68,33 @@ def truth_combination_job(spark: SparkSession, root: str, out: str | None = None
     Returns the written table read back; logs its row count.
     """
     t = Tables(spark, root)
-    out = out or run_folder(spark, "combined-truth")
-    csv_io.write_csv(wide_truth(t.idlabel, t.idmeta), out)
-    combined = csv_io.read_csv_typed(spark, out, types=COMBINED_TRUTH_TYPES, default=T.StringType())
-    log.info("combined truth rows: %d", combined.count())
-    return combined
+    out = out or job_folder(spark, "combined-truth", root)
+    written = csv_io.write_csv(wide_truth(t.idlabel, t.idmeta), out)
+    log.info("combined truth rows: %d", written.rows)
+    return csv_io.read_csv_typed(spark, out, types=COMBINED_TRUTH_TYPES, default=T.StringType(),
+                                 multi_line=written.multi_line)
 
 
 def ground_truth_attachment_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Label embedding rows from the truth exports, write them, report unmatched ids.
 
-    Writes ``labelled/`` (wide CSV with ``isfraud``) and ``unmatched/`` (the
-    ids with no truth row) under ``out``; logs both row counts and returns
-    the labelled table read back from its copy.
+    Writes ``labelled/`` (wide CSV with ``isfraud``) and ``unmatched/`` (a row
+    for each embedding without a truth row, with its id and the reason) under
+    ``out``; logs both row counts and returns the labelled table read back from
+    its copy.
     """
     t = Tables(spark, root)
-    out = out or run_folder(spark, "labelled-features")
+    out = out or job_folder(spark, "labelled-features", root)
     features = assemble_features(t.clip_features)
-    labelled = attach_ground_truth(features, t.idlabel, t.idmeta).select("id", "features", "isfraud")
-    csv_io.write_wide_features(labelled, f"{out}/labelled", dim=FEATURE_DIM)
-    missing = unmatched_ids(t.clip_features.select("id"), t.idlabel, t.idmeta)
-    csv_io.write_csv(missing, f"{out}/unmatched")
-    written = csv_io.read_wide_features(spark, f"{out}/labelled")
-    written = written.withColumn("isfraud", F.col("isfraud").cast("int")).select("id", "features", "isfraud")
-    n_missing = csv_io.read_csv_strings(spark, f"{out}/unmatched").count()
-    log.info("labelled rows written: %d; unmatched embedding ids: %d", written.count(), n_missing)
-    return written
+    # Joining and spreading 512 columns in one stage would exceed what Spark compiles.
+    labelled = cut_lineage(attach_ground_truth(features, t.idlabel, t.idmeta).select("id", "features", "isfraud"))
+    written = csv_io.write_wide_features(labelled, f"{out}/labelled")
+    reason = F.when(F.col("id").isNull(), "no id").otherwise("not in the truth exports")
+    missing = csv_io.write_csv(unmatched_ids(t.clip_features.select("id"), t.idlabel, t.idmeta)
+                               .select("id", reason.alias("reason")), f"{out}/unmatched")
+    log.info("labelled rows written: %d; unmatched embedding ids: %d", written.rows, missing.rows)
+    table = csv_io.read_wide_features(spark, f"{out}/labelled", multi_line=written.multi_line)
+    return table.withColumn("isfraud", F.col("isfraud").cast("int")).select("id", "features", "isfraud")
 
 
 PREDICTION_COLUMNS = ["id", "isfraud", "fraudpattern", "ethnicity", "class", "eye_color",
@@ -100,14 +103,19 @@ PREDICTION_TYPES = {"isfraud": T.IntegerType(), "birth_year": T.IntegerType(),
                     "probability": T.DoubleType(), "label": T.IntegerType()}
 
 
-def predictions(tables: Tables) -> DataFrame:
+# Adds ``probability`` and ``label`` to embedding rows and drops their features.
+Scorer = Callable[[DataFrame], DataFrame]
+
+
+def predictions(tables: Tables, scorer: Scorer | None = None) -> DataFrame:
     """Row-level predictions: scored embeddings joined to the wide truth on exact id.
 
-    Scoring happens before the join so embeddings are never shuffled and a
-    document listed twice is not scored twice.
+    ``scorer`` defaults to the fixed dense head.  Scoring happens before the join
+    so embeddings are never shuffled and a document listed twice is not scored
+    twice.
     """
     features = tables.clip_features.where(F.col("id").isNotNull())
-    scored = score_wide(features, DenseHead.from_table(tables.head_weights))
+    scored = scorer(features) if scorer else score_wide(features, DenseHead.from_table(tables.head_weights))
     truth = wide_truth(tables.idlabel, tables.idmeta)
     joined = scored.join(truth, "id", "inner")
     return joined.withColumn("birth_year", birth_year("birthday")).select(*PREDICTION_COLUMNS)
@@ -119,15 +127,18 @@ def query_predictions(preds: DataFrame, sql: str) -> DataFrame:
     return preds.sparkSession.sql(sql)
 
 
-def prediction_report_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def prediction_report_job(spark: SparkSession, root: str, out: str | None = None,
+                          scorer: Scorer | None = None) -> DataFrame:
     """Write the predictions table, expose it as view ``predictions`` and run four reports.
 
-    The reports read the written copy, so scoring and the join run once.
-    Each report is logged; the written predictions are returned.
+    The reports read the written copy, so scoring and the join run once.  Under
+    ``out``, ``predictions/`` has the table and each report has a folder of its
+    own with every row.  The written predictions are returned.
     """
-    out = out or run_folder(spark, "predictions")
-    csv_io.write_csv(predictions(Tables(spark, root)), out)
-    written = csv_io.read_csv_typed(spark, out, types=PREDICTION_TYPES, default=T.StringType())
+    out = out or job_folder(spark, "prediction-report" if scorer is None else "scored-prediction-report", root)
+    table = csv_io.write_csv(predictions(Tables(spark, root), scorer), f"{out}/predictions")
+    written = csv_io.read_csv_typed(spark, f"{out}/predictions", types=PREDICTION_TYPES, default=T.StringType(),
+                                    multi_line=table.multi_line)
     written = written.select(*PREDICTION_COLUMNS)
     written.createOrReplaceTempView("predictions")
     weighted = R.as_weighted(spark.table("predictions"))
@@ -138,13 +149,12 @@ def prediction_report_job(spark: SparkSession, root: str, out: str | None = None
         "fraud_rate_by_class": R.fraud_rate_by(weighted, "class", "total", total_first=True),
     }
     for name, report in reports.items():
-        preview = report.limit(20).collect()  # a console preview, as show() prints
-        log.info("%s:\n%s", name, "\n".join(str(r.asDict()) for r in preview))
+        log.info("%s: %d rows in %s", name, csv_io.write_csv(report, f"{out}/{name}").rows, f"{out}/{name}")
     return written
 
 
-AD_HOC_EXAMPLE_SQL = """SELECT label, COUNT(*) AS doc_count
-FROM predictions GROUP BY label ORDER BY label DESC"""
+AD_HOC_EXAMPLE_SQL = """SELECT doc_type, AVG(probability) AS mean_probability, MAX(birth_year) AS youngest
+FROM predictions GROUP BY doc_type"""
 
 
 def ad_hoc_prediction_sql(spark: SparkSession, root: str, sql: str = AD_HOC_EXAMPLE_SQL) -> DataFrame:

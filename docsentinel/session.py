@@ -7,6 +7,7 @@ fresh sub-folder, so concurrent or repeated runs never share files.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,6 +65,11 @@ def run_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_root(spark)}/docsentinel/{kind}-{uuid.uuid4().hex}"
 
 
+def job_folder(spark: SparkSession, job: str, data: str) -> str:
+    """The folder that a job on one data folder writes to, the same for every run."""
+    return f"{shared_root(spark)}/docsentinel/{job}-{hashlib.sha256(data.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df):
     """Reliable checkpoint of ``df`` in the shared checkpoint folder.
 

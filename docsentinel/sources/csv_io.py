@@ -3,15 +3,16 @@
 CSV options are chosen so a round trip keeps values exactly: quotes are
 doubled rather than backslash-escaped, surrounding white space is neither
 trimmed on write nor on read, field length is unbounded, and nothing is
-type-inferred unless asked.  ``multiLine`` is opt-in: it allows line breaks
-inside quoted fields but reads each file in one task.
+type-inferred unless asked.  Line breaks inside values need ``multi_line`` on
+reading, which reads each file in one task; writing tells whether there are any.
 """
 
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 # On read, an unquoted empty field is a null and a quoted empty field ("")
 # is empty text: nulls are written as nothing and empty text as "", and the
@@ -28,9 +29,31 @@ _CSV_COMMON = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as header CSV, one part file per partition."""
-    df.write.mode("overwrite").options(**_CSV_COMMON).option("quoteAll", "false").csv(path)
+@dataclass(frozen=True)
+class Written:
+    """What was written: the number of rows, and whether a value holds a line break."""
+
+    rows: int
+    multi_line: bool
+
+
+def write_csv(df: DataFrame, path: str) -> Written:
+    """Overwrite ``path`` with ``df`` as header CSV, one part file per partition.
+
+    A null in a table of one column would be a blank line, which is no row to
+    any CSV reader, so it raises ``ValueError``.
+    """
+    texts = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, T.StringType)]
+    broken = [c.contains("\n") | c.contains("\r") for c in texts]
+    seen = Observation()
+    observed = df.observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.coalesce(F.max(F.greatest(F.lit(False), F.lit(False), *broken)),
+                                                          F.lit(False)).alias("multi_line"),
+        (F.count(F.lit(1)) - F.count(F.col(f"`{df.columns[0]}`"))).alias("nulls"))
+    observed.write.mode("overwrite").options(**_CSV_COMMON).option("quoteAll", "false").csv(path)
+    if len(df.columns) == 1 and seen.get["nulls"]:
+        raise ValueError("a CSV file of one column cannot hold nulls; write a second column")
+    return Written(seen.get["rows"], seen.get["multi_line"])
 
 
 def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -74,25 +97,26 @@ def read_csv_typed(spark: SparkSession, path: str, types: dict[str, T.DataType]
             .option("multiLine", str(multi_line).lower()).option("enforceSchema", "true").csv(path))
 
 
-def write_wide_features(df: DataFrame, path: str, features: str = "features",
-                        prefix: str = "feat_", dim: int | None = None) -> None:
-    """Write a vector column as ``feat_0 .. feat_{d-1}`` columns, other columns first."""
-    if dim is None:
-        dim = df.select(F.size(features).alias("d")).where(F.col("d") >= 0).limit(1).first()
-        dim = dim["d"] if dim else 0
+def write_wide_features(df: DataFrame, path: str, features: str = "features", prefix: str = "feat_") -> Written:
+    """Write a vector column as ``feat_0 .. feat_{d-1}`` columns, other columns first.
+
+    d is the length of the longest vector.  ``df`` is read twice, so it should be
+    a stored table.
+    """
+    dim = max(0, df.agg(F.max(F.size(features))).first()[0] or 0)
     others = [c for c in df.columns if c != features]
     wide = df.select(*others, *[F.col(features)[i].alias(f"{prefix}{i}") for i in range(dim)])
-    write_csv(wide, path)
+    return write_csv(wide, path)
 
 
 def read_wide_features(spark: SparkSession, path: str, prefix: str = "feat_",
-                       out: str = "features") -> DataFrame:
+                       out: str = "features", multi_line: bool = False) -> DataFrame:
     """Read a wide feature CSV back with float features and text ids, as a vector column."""
     header = csv_header(spark, path)
     pattern = re.compile(rf"^{re.escape(prefix)}(\d+)$")
     feats = sorted((int(m.group(1)), c) for c in header if (m := pattern.match(c)))
     types = {c: T.FloatType() for _, c in feats}
-    df = read_csv_typed(spark, path, types=types, default=T.StringType())
+    df = read_csv_typed(spark, path, types=types, default=T.StringType(), multi_line=multi_line)
     others = [c for c in header if c not in types]
     vec = F.array(*[F.col(c) for _, c in feats]).cast(T.ArrayType(T.FloatType()))
     return df.select(*others, vec.alias(out))

@@ -6,6 +6,7 @@ file or a folder of part files.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,17 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def tables_version(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A digest of the tables' files, their sizes and times, which changes when the data do."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(path)]
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()
+
+
 def stream_table(spark: SparkSession, root: str, name: str,
                  schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a stream of its files, with a declared schema.

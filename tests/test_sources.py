@@ -17,7 +17,7 @@ def test_text_round_trip_keeps_padding_quotes_and_empty_text(spark, scratch):
 def test_wide_features_read_back_by_name(spark, scratch):
     df = spark.createDataFrame([("0042", [1.5, -2.25, 3e-8]), (None, [0.0, 1.0, 2.0])],
                                "id string, features array<float>")
-    csv_io.write_wide_features(df, f"{scratch}/w", dim=3)
+    csv_io.write_wide_features(df, f"{scratch}/w")
     reordered = spark.read.option("header", True).csv(f"{scratch}/w").select("feat_2", "id", "feat_0", "feat_1")
     reordered.write.option("header", True).csv(f"{scratch}/r")
     back = {r["id"]: r["features"] for r in csv_io.read_wide_features(spark, f"{scratch}/r").collect()}
