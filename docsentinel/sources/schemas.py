@@ -56,10 +56,18 @@ def clip_features(dim: int = FEATURE_DIM) -> T.StructType:
                         [T.StructField(c, T.FloatType()) for c in feature_columns(dim)])
 
 
+EMBEDDING_FEED = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("captured_at", T.TimestampType()),
+    T.StructField("features", T.ArrayType(T.FloatType())),
+])
+
+
 SCHEMAS = {
     "idimage": IDIMAGE,
     "idlabel": IDLABEL,
     "idmeta": IDMETA,
     "head_weights": HEAD_WEIGHTS,
     "clip_features": clip_features(),
+    "embedding_feed": EMBEDDING_FEED,
 }

@@ -25,7 +25,7 @@ from docsentinel.functions.ids import image_id
 from docsentinel.functions.numeric import ratio_half_up
 from docsentinel.functions.payload import payload_status
 from docsentinel.operators.reports import high_risk
-from docsentinel.operators.scoring import DenseHead, score_wide
+from docsentinel.operators.scoring import DenseHead, score_vectors, score_wide
 from docsentinel.operators.truth import wide_truth
 from docsentinel.plans.result_sql import SCORED_CTE
 from docsentinel.session import run_folder
@@ -121,6 +121,37 @@ def hourly_intake_counts(spark: SparkSession, root: str, out: str | None = None)
     return latest.select("window_start", "window_end", "status", "n_images")
 
 
+TREND_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("total", T.LongType()), T.StructField("frauds", T.LongType()),
+    T.StructField("fraud_rate", T.DoubleType()), T.StructField("avg_prob", T.DoubleType())])
+
+
+def streaming_fraud_rate_trend(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Predicted fraud rate of the seven days from each midnight (UTC), by capture time.
+
+    Embeddings without a capture time are left out.  Late ones revise their
+    windows until the watermark, 30 days behind the latest capture seen, passes.
+    """
+    out = out or run_folder(spark, "stream-trend")
+    head = DenseHead.from_table(Tables(spark, root).head_weights)
+    arriving = stream_table(spark, root, "embedding_feed").where(F.col("captured_at").isNotNull())
+    scored = score_vectors(arriving.withWatermark("captured_at", LATE_DATA_TOLERANCE), head)
+    counts = (scored.groupBy(F.window("captured_at", "7 days", "1 day"))
+              .agg(F.count(F.lit(1)).alias("total"), F.sum(F.col("label").cast("long")).alias("frauds"),
+                   F.avg("probability").alias("avg_prob")))
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return batch.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                            "total", "frauds", ratio_half_up("frauds", "total", 4).alias("fraud_rate"), "avg_prob")
+
+    _for_each_batch(counts, out, "update", shape)
+    values = [c for c in TREND_SCHEMA.names if not c.startswith("window")]
+    latest = _batches(spark, out, TREND_SCHEMA).groupBy("window_start", "window_end").agg(
+        F.max_by(F.struct(*values), "batch_id").alias("v"))
+    return latest.select("window_start", "window_end", "v.*")
+
+
 RATE_SCHEMA = T.StructType([
     T.StructField("ethnicity", T.StringType()), T.StructField("frauds", T.LongType()),
     T.StructField("non_frauds", T.LongType()), T.StructField("total_docs", T.LongType()),
@@ -157,6 +188,23 @@ def streaming_fraud_rate_by_ethnicity(spark: SparkSession, root: str, out: str |
     return latest.select(*RATE_SCHEMA.names).orderBy(F.desc("fraud_rate"), "ethnicity")
 
 
+STREAMING_FRAUD_RATE_TREND_SQL = """WITH units AS (
+  SELECT unit, bias, weights FROM head_weights WHERE layer = 1),
+top AS (SELECT bias, weights FROM head_weights WHERE layer = 2),
+feed AS (SELECT row_number() OVER () AS r, captured_at, features FROM embedding_feed WHERE captured_at IS NOT NULL),
+hidden AS (SELECT f.r, f.captured_at, u.unit,
+    greatest(0, CAST(u.bias AS DOUBLE) + list_dot_product(CAST(u.weights AS DOUBLE[]), CAST(f.features AS DOUBLE[]))) AS h
+  FROM feed f CROSS JOIN units u),
+scored AS (SELECT h.r, any_value(h.captured_at) AS captured_at,
+    1 / (1 + exp(-(any_value(t.bias) + sum(CAST(t.weights[h.unit + 1] AS DOUBLE) * h.h)))) AS p
+  FROM hidden h CROSS JOIN top t GROUP BY h.r),
+days AS (SELECT date_trunc('day', captured_at) - to_days(CAST(d AS INTEGER)) AS window_start, p
+  FROM scored CROSS JOIN range(7) AS n(d))
+SELECT timezone('UTC', window_start) AS window_start, timezone('UTC', window_start + INTERVAL 7 DAY) AS window_end,
+       count(*) AS total, count(*) FILTER (p > 0.5) AS frauds,
+       floor(count(*) FILTER (p > 0.5) * 10000.0 / count(*) + 0.5) / 10000 AS fraud_rate, avg(p) AS avg_prob
+FROM days GROUP BY ALL"""
+
 _IMAGE_ID_SQL = "regexp_replace(name, '\\.jpg|\\.png', '', 'g')"
 _STATUS_SQL = ("CASE WHEN imageData IS NULL OR length(imageData) = 0 THEN 'empty' "
                "WHEN length(imageData) < 5000 THEN 'too_short' ELSE 'ok' END")

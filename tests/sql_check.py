@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("idimage", "idlabel", "idmeta", "clip_features", "head_weights")
+TABLES = ("idimage", "idlabel", "idmeta", "clip_features", "embedding_feed", "head_weights")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
