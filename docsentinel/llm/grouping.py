@@ -1,22 +1,22 @@
-"""Groups of similar items from hash buckets, without comparing all pairs.
+"""Groups of similar items from hash buckets.
 
-Items that share a bucket are candidates.  Comparing a bucket's items with a few
-centres settles most of them, since items of one group need no further
-comparison.  Each round takes new centres from what is left, until every pair
-that shares a bucket was compared or lies in one group anyway.
+Items that share a bucket are candidates.  Large buckets are cut into tiles, and
+every pair of tiles is compared in a task of bounded size.  A task returns only
+enough links to hold its groups together, never all similar pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docsentinel.session import cut_lineage
 
-#: Centres of a bucket in each round after the first.
-CENTRES = 16
+#: Items of a bucket that one task compares with as many others.
+TILE_ITEMS = 1024
 #: Largest table, by an estimate of its size in memory, that a join sends to all executors.
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -42,14 +42,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                         .where("u != v").distinct())
-    seen = None
-    while (state := tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())) != seen:
-        seen = state
+    # Done once no item has two links, and no group is itself an item of another.
+    roots = lambda: edges.select(F.col("v").alias("u")).distinct()
+    while not edges.select("u").union(roots()).groupBy("u").count().where("count > 1").isEmpty():
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
-        large = (both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-                 .where("u != v").distinct())
-        large = cut_lineage(large)
+        large = cut_lineage(both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+                            .where("u != v").distinct())
         low = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(low, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("low").alias("v"))
         edges = cut_lineage(small.where("u != v").distinct())
@@ -63,42 +62,39 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return cut_lineage(entries.withColumn("size", F.count("*").over(in_bucket)).where("size > 1"))
 
 
-def group_similar(shared: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def group_similar(shared: DataFrame, contents: DataFrame,
+                  link: Callable[[list], Iterable[tuple[int, int]]]) -> DataFrame:
     """``item`` and ``group`` of all items that are linked to another one.
 
-    ``shared`` comes from ``shared_buckets`` with distinct entries.  ``verify``
-    gets distinct candidate pairs (a, b) and returns those that are similar.
-
-    The first centre of a bucket is its most popular item, by the sizes of all
-    its buckets: the original that many copies resemble meets most of them.
-    Later centres come from the smallest groups of a bucket, so that a large
-    group is not compared with itself.  A centre has met its whole bucket and
-    leaves it.
+    ``shared`` comes from ``shared_buckets`` with distinct entries, and
+    ``contents`` has the ``content`` of each ``item``.  ``link`` gets the contents
+    of some items, as Arrow scalars, and returns pairs of positions that connect
+    all similar ones.
     """
-    popularity = shared.groupBy("item").agg(F.sum("size").alias("popularity"))
-    left = cut_lineage(shared.join(popularity, "item").select(
-        "bucket", "item", F.col("item").alias("label"), (-F.col("popularity")).alias("order"), F.lit(0).alias("slot")))
-    links, tested = None, None
-    while True:
-        centres = cut_lineage(
-            left.groupBy("bucket", "slot").agg(F.min(F.struct("order", "item", "label")).alias("centre"))
-            .select("bucket", F.col("centre.item").alias("centre"), F.col("centre.label").alias("centre_label")))
-        pairs = (left.join(centres, "bucket").where("label != centre_label")
-                 .select(F.least("item", "centre").alias("a"), F.greatest("item", "centre").alias("b")).distinct())
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
-        found = cut_lineage(verify(pairs).select("a", "b"))
-        tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        rest = (left.select("bucket", "item").join(
-                    centres.select("bucket", F.col("centre").alias("item")), ["bucket", "item"], "left_anti")
-                .join(groups, "item", "left")
-                .select("bucket", "item", F.coalesce("group", "item").alias("label")))
-        sizes = rest.groupBy("bucket", "label").agg(F.count("*").alias("order"))
-        mixed = sizes.groupBy("bucket").agg(F.count("*").alias("labels")).where("labels > 1").select("bucket")
-        left = cut_lineage(rest.join(mixed, "bucket", "left_semi").join(sizes, ["bucket", "label"])
-                           .withColumn("slot", F.pmod(F.xxhash64("item"), F.lit(CENTRES))))
-        if left.isEmpty():
-            return groups
+    tiles = F.ceil(F.col("size") / TILE_ITEMS).cast("int")
+    own = F.pmod(F.xxhash64("item"), tiles).cast("int")
+    task = ["bucket", "low", "high"]
+    dealt = (shared.select("bucket", "item", own.alias("own"), F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+             .select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "item")
+             .join(contents, "item").select(*task, "item", "content"))
+
+    def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, items, held = None, [], []
+
+        def found() -> pa.RecordBatch:
+            pairs = [(items[i], items[j]) for i, j in link(held)] if len(held) > 1 else []
+            a, b = zip(*pairs) if pairs else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        for batch in batches:
+            keys = zip(*(batch.column(i).to_pylist() for i in range(3)))
+            for key, item, content in zip(keys, batch.column(3).to_pylist(), batch.column(4)):
+                if key != current:
+                    yield found()
+                    current, items, held = key, [], []
+                items.append(item)
+                held.append(content)
+        yield found()
+
+    links = dealt.repartition(*task).sortWithinPartitions(*task).mapInArrow(links_of, "a long, b long")
+    return connected_components(links)

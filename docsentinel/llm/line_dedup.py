@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -33,8 +34,8 @@ MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 BITS = 256
 BLOCKS = 8
-#: Words hashed at once.
-PIECE_WORDS = 1 << 15
+#: Words of a line that are summed at once.
+PIECE_WORDS = 1 << 14
 
 
 @cache
@@ -45,14 +46,18 @@ def _votes() -> np.ndarray:
 
 def simhashes(lines: list[list[bytes]]) -> np.ndarray:
     """SimHash of each line's set of words, as ``BLOCKS`` rows of unsigned numbers."""
-    hashed = np.fromiter((zlib.crc32(w) & 0xFFFF for words in lines for w in words), np.int64)
+    hashed = np.fromiter(map(zlib.crc32, chain.from_iterable(lines)), np.int64) & 0xFFFF
     line = np.repeat(np.arange(len(lines)), [len(words) for words in lines])
-    features = np.unique(line << 16 | hashed)
-    totals = np.zeros((len(lines), BITS), np.int32)
-    for at in range(0, len(features), PIECE_WORDS):
-        owner, word = np.divmod(features[at:at + PIECE_WORDS], 1 << 16)
-        starts = np.flatnonzero(np.diff(owner, prepend=-1))
-        totals[owner[starts]] += np.add.reduceat(_votes()[word], starts, dtype=np.int32)
+    features = np.sort(line << 16 | hashed)
+    features = features[np.diff(features, prepend=-1) > 0]
+    ends = np.searchsorted(features, np.arange(1, len(lines) + 1) << 16).tolist()
+    words = features & 0xFFFF
+    votes, totals = _votes(), np.zeros((len(lines), BITS), np.int32)
+    start = 0
+    for total, end in zip(totals, ends):
+        for at in range(start, end, PIECE_WORDS):
+            total += votes[words[at:min(end, at + PIECE_WORDS)]].sum(0, dtype=np.int16)
+        start = end
     return np.packbits(totals > 0, axis=1).view(f">u{BITS // BLOCKS // 8}")
 
 
@@ -110,16 +115,11 @@ def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
     holders = cut_lineage(join_measured(distinct, wanted, "line_id", "left_semi").select(
         F.col("first.key").alias("_key")).distinct())
     found = (join_measured(df.select(F.col(key).alias("_key"), F.col(text).alias("_text")), holders, "_key", "left_semi")
-             .select("_text").mapInArrow(_read_lines, "item long, line string"))
+             .select("_text").mapInArrow(_read_lines, "item long, content string"))
     contents = cut_lineage(join_measured(found, wanted.withColumnRenamed("line_id", "item"), "item", "left_semi")
                            .dropDuplicates(["item"]))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        return (pairs.join(contents.select(F.col("item").alias("a"), F.col("line").alias("line_a")), "a")
-                .join(contents.select(F.col("item").alias("b"), F.col("line").alias("line_b")), "b")
-                .select("a", "b", "line_a", "line_b").mapInArrow(_keep_similar, "a long, b long"))
-
-    groups = group_similar(shared, verify).withColumnRenamed("item", "line_id")
+    groups = group_similar(shared, contents, similar_lines).withColumnRenamed("item", "line_id")
     grouped = distinct.join(groups, "line_id", "left").withColumn("group", F.coalesce("group", "line_id"))
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("uses").alias("uses")).where("uses > 1")
     repeated = cut_lineage(grouped.select("line_id", "group").join(kept, "group").select("line_id", "kept"))
@@ -174,13 +174,23 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = [w for _, text in rows for line in text.split("\n") if len(w := words_of(line)) >= MIN_WORDS]
             yield pa.RecordBatch.from_arrays([
                 pa.array([_line_id(w) for w in found], pa.int64()),
-                pa.array([b" ".join(w).decode() for w in found], pa.string())], names=["item", "line"])
-
-
-def _keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = [similar(a.as_py(), b.as_py()) for a, b in zip(batch.column(2), batch.column(3))]
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+                pa.array([b" ".join(w).decode() for w in found], pa.string())], names=["item", "content"])
+
+
+def similar_lines(lines: list[pa.Scalar]) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all similar lines.  A line that was reached
+    is not compared with its group again."""
+    texts = [line.as_py() for line in lines]
+    links, open_ = [], set(range(len(texts)))
+    while open_:
+        waiting = [open_.pop()]
+        while waiting:
+            at = waiting.pop()
+            reached = [i for i in open_ if similar(texts[at], texts[i])]
+            open_ -= set(reached)
+            waiting += reached
+            links += [(at, i) for i in reached]
+    return links
 
 
 def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -37,6 +37,8 @@ BAND_ROWS = 5
 COMPONENTS = BANDS * BAND_ROWS
 #: Shingles that are signed together.
 SIGNED_SHINGLES = 30_000
+#: Shingles whose sharing is counted by one matrix product.
+PRODUCT_COLUMNS = 2048
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -106,6 +108,40 @@ def band_buckets(points: np.ndarray) -> np.ndarray:
     return buckets.view(np.int64)
 
 
+def similar_sets(sets: list[pa.Scalar], min_similarity: float) -> list[tuple[int, int]]:
+    """Pairs of positions that connect all sets with that Jaccard similarity.
+
+    Elements in more than one set are the columns of a matrix, and its product
+    with itself has the size of every intersection.
+    """
+    sizes = np.array([len(s) for s in sets])
+    elements, column, uses = np.unique(np.concatenate([s.values.to_numpy() for s in sets]),
+                                       return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    shared = uses[column] > 1
+    column, owner = (np.cumsum(uses > 1) - 1)[column[shared]], owner[shared]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for first in range(0, int(np.count_nonzero(uses > 1)), PRODUCT_COLUMNS):
+        part = slice(*np.searchsorted(column, [first, first + PRODUCT_COLUMNS]))
+        held = np.zeros((len(sets), PRODUCT_COLUMNS), np.float32)
+        held[owner[part], column[part] - first] = 1
+        common += held @ held.T
+    similar = common >= min_similarity * (sizes[:, None] + sizes - common)
+    links, open_ = [], np.ones(len(sets), bool)
+    for start in range(len(sets)):
+        waiting = [start] if open_[start] else []
+        open_[start] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(similar[at] & open_)
+            open_[reached] = False
+            waiting += reached.tolist()
+            links += [(at, i) for i in reached.tolist()]
+    return links
+
+
 def _text_id(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
 
@@ -176,22 +212,16 @@ def find_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text",
                 ids.append(_text_id(words))
                 sets.append(told.astype(np.uint32).view(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], names=["item", "shingles"])
+                [pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int32()))], names=["item", "content"])
 
     # Any document with a candidate text will do, so the first key of each text finds it.
     wanted = cut_lineage(shared.select(F.col("item").alias("text_id")).distinct().join(texts, "text_id")
                          .select(F.col("first").alias("_key")).distinct())
     contents = cut_lineage(
         join_measured(df.select(F.col(key).alias("_key"), F.col(text).alias("_text")), wanted, "_key", "left_semi")
-        .select("_text").mapInArrow(collect, "item long, shingles array<int>").dropDuplicates(["item"]))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(contents.select(F.col("item").alias("a"), F.col("shingles").alias("of_a")), "a")
-                .join(contents.select(F.col("item").alias("b"), F.col("shingles").alias("of_b")), "b"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return both.where(common >= min_similarity * (F.size("of_a") + F.size("of_b") - common))
+        .select("_text").mapInArrow(collect, "item long, content array<int>").dropDuplicates(["item"]))
 
-    groups = group_similar(shared, verify)
+    groups = group_similar(shared, contents, lambda sets: similar_sets(sets, min_similarity))
     labels = cut_lineage(texts.select("text_id", "first").join(groups.withColumnRenamed("item", "text_id"), "text_id", "left")
                          .withColumn("group", F.coalesce("group", "text_id")))
     first = labels.groupBy("group").agg(F.min("first").alias("class_id"))
