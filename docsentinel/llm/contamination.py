@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from docsentinel.sources.tables import read_table
 
 #: ASCII letters in lower case, digits and the bytes of other characters; all else is a space.
-_NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
+WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                 for b in range(256))
 #: Benchmark words in one automaton; about 1 KB of memory each in a Python worker.
 WORDS_PER_AUTOMATON = 100_000
@@ -30,7 +30,7 @@ MAX_BENCHMARK_BYTES = 256 << 20
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_NORMAL).split()
+    return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
 class Matcher:
@@ -65,7 +65,7 @@ def passages(text: str, hit: set[int]) -> list[dict[str, int]]:
     out: list[dict[str, int]] = []
     points = at = 0
     last = -2
-    for i, word in enumerate(re.finditer(rb"[^ ]+", raw.translate(_NORMAL))):
+    for i, word in enumerate(re.finditer(rb"[^ ]+", raw.translate(WORD_BYTES))):
         if i in hit:
             start = points + len(raw[at:word.start()].decode())
             points, at = start + len(raw[word.start():word.end()].decode()), word.end()

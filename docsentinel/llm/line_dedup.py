@@ -23,12 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsentinel.llm.contamination import words_of
+from docsentinel.llm.contamination import WORD_BYTES
 from docsentinel.llm.grouping import group_similar, join_measured, shared_buckets
 from docsentinel.session import cut_lineage, run_folder
 from docsentinel.sources.csv_io import materialize
 from docsentinel.sources.tables import read_table
 
+#: As for benchmark passages, but lines stay apart.
+_NORMAL = WORD_BYTES[:10] + b"\n" + WORD_BYTES[11:]
 #: Shorter lines are too common to call a repeat a copy.
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -61,16 +63,20 @@ def simhashes(lines: list[list[bytes]]) -> np.ndarray:
     return np.packbits(totals > 0, axis=1).view(f">u{BITS // BLOCKS // 8}")
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance.  A column of the table is two bit vectors: where the
-    next value is one more, and where it is one less."""
+def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
+    """Levenshtein distance, or some number above ``limit`` if it exceeds that.
+
+    A column of the table is two bit vectors: where the next value is one more,
+    and where it is one less."""
     places: dict[str, int] = {}
     for i, char in enumerate(a):
         places[char] = places.get(char, 0) | 1 << i
     ones = (1 << len(a)) - 1
     last = 1 << len(a) >> 1
     more, less, distance = ones, 0, len(a)
-    for char in b:
+    for left, char in zip(range(len(b), 0, -1), b):
+        if distance - left > limit:  # every further character saves one edit at most
+            break
         same = places.get(char, 0)
         diagonal = ((same & more) + more ^ more) | same | less
         right_more = (less | ~(diagonal | more)) & ones
@@ -90,7 +96,12 @@ def similar(a: str, b: str, min_similarity: float = MIN_SIMILARITY) -> bool:
     start = len(commonprefix([a, b]))
     a, b = a[start:], b[start:]
     end = len(commonprefix([a[::-1], b[::-1]]))
-    return edit_distance(a[:len(a) - end], b[:len(b) - end]) <= room
+    return edit_distance(a[:len(a) - end], b[:len(b) - end], room) <= room
+
+
+def words_of_lines(text: str) -> list[list[bytes]]:
+    """Words of each line: digits, letters in lower case and non-ASCII characters."""
+    return [line.split() for line in text.encode("utf-8", "replace").translate(_NORMAL).split(b"\n")]
 
 
 def _line_id(words: list[bytes]) -> int:
@@ -107,7 +118,8 @@ def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
         T.StructField("key", df.schema[key].dataType), T.StructField("number", T.IntegerType()),
         T.StructField("line_id", T.LongType()), T.StructField("buckets", T.ArrayType(T.LongType()))])),
         run_folder(df.sparkSession, "lines"))
-    distinct = lines.groupBy("line_id").agg(F.min(F.struct("key", "number")).alias("first"), F.count("*").alias("uses"))
+    distinct = cut_lineage(lines.groupBy("line_id").agg(
+        F.min(F.struct("key", "number")).alias("first"), F.count("*").alias("uses")))
     shared = shared_buckets(lines.where("buckets is not null").dropDuplicates(["line_id"])
                             .select(F.explode("buckets").alias("bucket"), F.col("line_id").alias("item")))
 
@@ -136,8 +148,7 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _document_groups(batch.column(1)):
             documents, numbers, ids, new, new_at = [], [], [], [], []
             for row, text in rows:
-                for number, line in enumerate(text.split("\n")):
-                    words = words_of(line)
+                for number, words in enumerate(words_of_lines(text)):
                     if len(words) >= MIN_WORDS:
                         documents.append(row)
                         numbers.append(number)
@@ -171,7 +182,7 @@ def _document_groups(texts: pa.Array, characters: int = 500_000) -> Iterator[lis
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in _document_groups(batch.column(0)):
-            found = [w for _, text in rows for line in text.split("\n") if len(w := words_of(line)) >= MIN_WORDS]
+            found = [words for _, text in rows for words in words_of_lines(text) if len(words) >= MIN_WORDS]
             yield pa.RecordBatch.from_arrays([
                 pa.array([_line_id(w) for w in found], pa.int64()),
                 pa.array([b" ".join(w).decode() for w in found], pa.string())], names=["item", "content"])
