@@ -19,7 +19,8 @@ import string
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -94,10 +95,19 @@ class WordEncoder:
             del self.known[word]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> WordEncoder:
-    """One encoder per worker, so that its words outlive a task."""
-    return WordEncoder(definition)
+@dataclass
+class Definition:
+    """A tokenizer definition, broadcast to workers.
+
+    A worker keeps a broadcast value between the tasks that use it and drops it
+    before the first one that does not, and the encoder's memory goes with it.
+    """
+
+    text: str
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.text)
 
 
 def _grouped(texts: pa.Array) -> Iterator[list[str]]:
@@ -120,14 +130,14 @@ def tokenize_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "do
     little-endian 32-bit numbers).
     """
     with open(tokenizer, encoding="utf-8") as file:
-        definition = df.sparkSession.sparkContext.broadcast(file.read())
+        definition = df.sparkSession.sparkContext.broadcast(Definition(file.read()))
     schema = T.StructType([
         T.StructField(key, df.schema[key].dataType), T.StructField("piece", T.IntegerType()),
         T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
         T.StructField("ids_crc32", T.LongType())])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = definition.value.encoder
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             documents = (ids + END for group in _grouped(batch.column(1)) for ids in encoder.encode(group))
