@@ -1,18 +1,18 @@
 """Removal of lines that repeat, with small differences, anywhere in a corpus.
 
-Lines are compared by their words in lower case.  A SimHash turns the set of
-words into 256 bits that differ little between similar lines.  It is cut into
-blocks: if two hashes differ in fewer bits than there are blocks, at least one
-block is equal, and with more differences one often is.  Lines that share a block
-are candidates, their edit similarity decides, and each connected group of lines
-keeps its first occurrence.
+Lines are compared by their words in lower case.  Those that share a key are
+candidates, their edit similarity decides, and each connected group of lines
+keeps its first occurrence.  A short line has a key for the whole line and one for
+each word left out, so any two that differ in one word meet.  Longer lines have
+keys from samples of a few words.  A word is drawn by its hash, so similar lines
+mostly draw the same ones, and more often the longer it is, since edits count by
+characters.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 from os.path import commonprefix
 
@@ -34,33 +34,66 @@ _NORMAL = WORD_BYTES[:10] + b"\n" + WORD_BYTES[11:]
 #: Shorter lines are too common to call a repeat a copy.
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
-BITS = 256
-BLOCKS = 8
-#: Words of a line that are summed at once.
-PIECE_WORDS = 1 << 14
-
-
-@cache
-def _votes() -> np.ndarray:
-    """For each of 65,536 word hashes, a random +1 or -1 for each bit."""
-    return np.random.default_rng(23).integers(0, 2, (1 << 16, BITS), np.int8) * 2 - 1
-
-
-def simhashes(lines: list[list[bytes]]) -> np.ndarray:
-    """SimHash of each line's set of words, as ``BLOCKS`` rows of unsigned numbers."""
-    hashed = np.fromiter(map(zlib.crc32, chain.from_iterable(lines)), np.int64) & 0xFFFF
-    line = np.repeat(np.arange(len(lines)), [len(words) for words in lines])
-    features = np.sort(line << 16 | hashed)
-    features = features[np.diff(features, prepend=-1) > 0]
-    ends = np.searchsorted(features, np.arange(1, len(lines) + 1) << 16).tolist()
-    words = features & 0xFFFF
-    votes, totals = _votes(), np.zeros((len(lines), BITS), np.int32)
-    start = 0
-    for total, end in zip(totals, ends):
-        for at in range(start, end, PIECE_WORDS):
-            total += votes[words[at:min(end, at + PIECE_WORDS)]].sum(0, dtype=np.int16)
-        start = end
-    return np.packbits(totals > 0, axis=1).view(f">u{BITS // BLOCKS // 8}")
+#: Lines up to this many words have keys with one word left out.
+MAX_LEFT_OUT = 10
+#: Lines from this many words on have keys from samples.  The ranges overlap, as similar lines differ in length.
+MIN_SAMPLED = 8
+SAMPLES = 12
+SAMPLE_WORDS = 4
+#: Words of a line that samples are drawn from, a power of two.
+THINNED_WORDS = 32
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Well spread 64-bit numbers, one to one."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
+
+
+def _draw(words: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
+    """A positive number for each word, the same in all lines; long words tend to have small ones."""
+    return -np.log(((_mixed(words + np.uint64(seed)) >> np.uint64(12)) + 0.5) * 2.0 ** -52) / lengths
+
+
+def sampled_keys(lines: list[list[bytes]]) -> np.ndarray:
+    """``SAMPLES`` keys of each line, from ``SAMPLE_WORDS`` of its words in their order."""
+    lines = [list(dict.fromkeys(words)) for words in lines]
+    flat = list(chain.from_iterable(lines))
+    counts = np.fromiter(map(len, lines), np.int64, len(lines))
+    hashes = _mixed(np.fromiter(map(zlib.crc32, flat), np.uint64, len(flat)))
+    lengths = np.fromiter(map(len, flat), np.float64, len(flat))
+    # Long lines are thinned out to the same number of words first.
+    drawn = np.lexsort((_draw(hashes, lengths, 0), np.repeat(np.arange(len(lines)), counts)))
+    column = np.arange(THINNED_WORDS)
+    inside = column < counts[:, None]
+    at = np.where(inside, drawn[np.minimum((np.cumsum(counts) - counts)[:, None] + column, len(flat) - 1)], len(flat))
+    at.sort(axis=1)
+    at = np.minimum(at, len(flat) - 1)
+    hashes, lengths = np.where(inside, hashes[at], np.uint64(0)), lengths[at]
+    keys = np.empty((len(lines), SAMPLES), np.int64)
+    for sample in range(SAMPLES):
+        # The last bits of each number give way to its column.
+        draw = np.where(inside, _draw(hashes, lengths, sample + 1), np.inf).view(np.int64) & -THINNED_WORDS | column
+        chosen = np.sort(np.partition(draw, SAMPLE_WORDS - 1, axis=1)[:, :SAMPLE_WORDS] & THINNED_WORDS - 1, axis=1)
+        key = np.full(len(lines), sample, np.uint64)
+        for word in np.take_along_axis(hashes, chosen, axis=1).T:
+            key = _mixed(key * np.uint64(3) + word)
+        keys[:, sample] = key.view(np.int64)
+    return keys
+
+
+def candidate_keys(lines: list[list[bytes]]) -> list[np.ndarray]:
+    """Keys of each line; similar lines nearly always have one in common."""
+    keys = [np.empty(0, np.int64)] * len(lines)
+    long = [i for i, words in enumerate(lines) if len(words) >= MIN_SAMPLED]
+    if long:
+        for i, own in zip(long, sampled_keys([lines[i] for i in long])):
+            keys[i] = own
+    for i, words in enumerate(lines):
+        if len(words) <= MAX_LEFT_OUT:
+            shorter = {_line_id(words), *(_line_id(words[:at] + words[at + 1:]) for at in range(len(words)))}
+            keys[i] = np.concatenate([keys[i], np.fromiter(shorter, np.int64)])
+    return keys
 
 
 def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
@@ -141,7 +174,7 @@ def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number, identity and SimHash buckets of every long enough line; the buckets
+    """Number, identity and candidate keys of every long enough line; the keys
     of a line that repeats in a batch are written once."""
     for batch in batches:
         seen: set[int] = set()
@@ -159,8 +192,7 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                             new.append(words)
             buckets: list[np.ndarray | None] = [None] * len(ids)
             if new:
-                hashed = simhashes(new).astype(np.int64) | np.arange(BLOCKS) << 32
-                for at, own in zip(new_at, hashed):
+                for at, own in zip(new_at, candidate_keys(new)):
                     buckets[at] = own
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(documents, pa.int64())), pa.array(numbers, pa.int32()),
