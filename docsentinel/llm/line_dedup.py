@@ -11,6 +11,7 @@ characters.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -31,7 +32,11 @@ from docsentinel.sources.tables import read_table
 
 #: As for benchmark passages, but lines stay apart.
 _NORMAL = WORD_BYTES[:10] + b"\n" + WORD_BYTES[11:]
-#: Shorter lines are too common to call a repeat a copy.
+#: A character of a script without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3041-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+    "\U00020000-\U0003ffff]")
+#: Shorter lines are copies only if all their words are equal.
 MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Lines up to this many words have keys with one word left out.
@@ -137,6 +142,12 @@ def words_of_lines(text: str) -> list[list[bytes]]:
     return [line.split() for line in text.encode("utf-8", "replace").translate(_NORMAL).split(b"\n")]
 
 
+def compared_words(words: list[bytes]) -> list[bytes]:
+    """The words, with every character of a script without spaces as a word of its own."""
+    line = b" ".join(words)
+    return words if line.isascii() else _UNSPACED.sub(r" \g<0> ", line.decode()).encode().split()
+
+
 def _line_id(words: list[bytes]) -> int:
     return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
 
@@ -174,22 +185,24 @@ def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
 
 
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number, identity and candidate keys of every long enough line; the keys
-    of a line that repeats in a batch are written once."""
+    """Number, identity and candidate keys of every line with words; short
+    lines have no keys, and those of a line that repeats in a batch are written once."""
     for batch in batches:
         seen: set[int] = set()
         for rows in _document_groups(batch.column(1)):
             documents, numbers, ids, new, new_at = [], [], [], [], []
             for row, text in rows:
                 for number, words in enumerate(words_of_lines(text)):
-                    if len(words) >= MIN_WORDS:
+                    if words:
                         documents.append(row)
                         numbers.append(number)
                         ids.append(_line_id(words))
                         if ids[-1] not in seen:
                             seen.add(ids[-1])
-                            new_at.append(len(ids) - 1)
-                            new.append(words)
+                            compared = compared_words(words)
+                            if len(compared) >= MIN_WORDS:
+                                new_at.append(len(ids) - 1)
+                                new.append(compared)
             buckets: list[np.ndarray | None] = [None] * len(ids)
             if new:
                 for at, own in zip(new_at, candidate_keys(new)):
@@ -214,7 +227,7 @@ def _document_groups(texts: pa.Array, characters: int = 500_000) -> Iterator[lis
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in _document_groups(batch.column(0)):
-            found = [words for _, text in rows for words in words_of_lines(text) if len(words) >= MIN_WORDS]
+            found = [words for _, text in rows for words in words_of_lines(text) if words]
             yield pa.RecordBatch.from_arrays([
                 pa.array([_line_id(w) for w in found], pa.int64()),
                 pa.array([b" ".join(w).decode() for w in found], pa.string())], names=["item", "content"])
@@ -242,7 +255,7 @@ def drop_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
 
     One occurrence of each group of similar lines stays in the corpus, also when
     a document repeats its own line.  Lines of fewer than ``MIN_WORDS`` words
-    always stay.  A text that loses all lines becomes empty, and a null text
+    go only if all words are equal, and lines without any word always stay.  A text that loses all lines becomes empty, and a null text
     stays null.  Keys should be unique: rows that repeat one lose the same lines.
     """
     drops = cut_lineage(find_repeated_lines(df, key, text).select(
