@@ -128,7 +128,7 @@ def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
 
 def similar(a: str, b: str, min_similarity: float = MIN_SIMILARITY) -> bool:
     """Whether the edits from one to the other leave that share of the longer text."""
-    room = (1 - min_similarity) * max(len(a), len(b))
+    room = (1 - min_similarity) * max(len(a), len(b)) + 1e-6  # the bound itself passes, whatever its rounding
     if abs(len(a) - len(b)) > room:
         return False
     start = len(commonprefix([a, b]))
