@@ -4,7 +4,8 @@ A page becomes a list of text blocks, each with the path of block-level tags
 from the root.  Text length and punctuation are averaged per path, smoothed in
 page order and multiplied: running text scores high, lists of links and labels
 low.  Paths near the best score are content, and so are blocks that share a
-parent with content and headings right above it.  What markup itself declares
+parent with content and headings right above it.  An article with content is
+kept whole, with its short lists and tables.  What markup itself declares
 to be furniture (menus, adverts, forms, comments, ...) is left out before.
 """
 
@@ -64,7 +65,7 @@ class Element:
     path: int
     number: int
     furniture: bool
-    article: bool
+    article: int
 
 
 @dataclass(slots=True)
@@ -73,7 +74,7 @@ class Block:
     path: int
     parent: int
     heading: bool
-    article: bool
+    article: int
 
 
 def _named_furniture(attributes: str) -> bool:
@@ -89,7 +90,7 @@ def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without furniture."""
     out: list[Block] = []
     paths: dict[tuple[int, str], int] = {}
-    stack = [Element("", 0, 0, False, False)]
+    stack = [Element("", 0, 0, False, 0)]
     open_tags: dict[str, int] = {}
     count = 0
     text: list[str] = []
@@ -133,7 +134,6 @@ def blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         above = stack[-1]
-        article = above.article or tag in ("article", "main")
         furniture = (above.furniture or tag in FURNITURE or (tag == "header" and not above.article)
                      or (tag not in CONTENT_ROOTS and _named_furniture(found[3])))
         if tag in RAW:
@@ -141,6 +141,7 @@ def blocks(page: str) -> list[Block]:
             at = end.end() if end else len(page)
             continue
         count += 1
+        article = above.article or (count if tag in ("article", "main") else 0)
         open_tags[tag] = open_tags.get(tag, 0) + 1
         stack.append(Element(tag, paths.setdefault((above.path, tag), len(paths) + 1), count, furniture, article))
     text.append(page[at:])
@@ -169,7 +170,8 @@ def main_text(page: str | None) -> str:
         score *= np.bincount(path, _smooth(ratio[path])) / nodes
     content = (score >= MIN_SHARE * score.max())[path]
     parents = {b.parent for b, chosen in zip(found, content) if chosen}
-    keep = [bool(chosen) or b.parent in parents for b, chosen in zip(found, content)]
+    articles = {b.article for b, chosen in zip(found, content) if chosen and b.article}
+    keep = [bool(chosen) or b.parent in parents or b.article in articles for b, chosen in zip(found, content)]
     for i in range(len(found) - 2, -1, -1):
         keep[i] = keep[i] or (found[i].heading and keep[i + 1])
     return "\n\n".join(b.text for b, kept in zip(found, keep) if kept)

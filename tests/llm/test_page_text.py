@@ -30,6 +30,15 @@ def test_keeps_the_article_alone(page):
     assert main_text(page) == WANT
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_keeps_short_lists_and_tables_of_an_article(tag):
+    paragraphs = [" ".join(PARAGRAPHS * 3)] * 5
+    page = (f"<nav><ul>{LINKS}</ul></nav><{tag}>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+            + "<h2>Owners</h2><ul><li>Miller</li><li>Baker</li></ul><div><table><tr><td>1901</td><td>sold</td></tr></table></div>"
+            + f"<aside>Adverts</aside></{tag}><ul>{LINKS}</ul>")
+    assert main_text(page) == "\n\n".join([*paragraphs, "Owners", "Miller", "Baker", "1901", "sold"])
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""),
     ("", ""),
