@@ -35,8 +35,8 @@ from docsentinel.sources.tables import read_table
 
 END = (0).to_bytes(4, "little")
 #: Words whose ids a worker remembers, and characters that it tokenizes at once.
-CACHE_WORDS = 700_000
-GROUP_CHARS = 4_000_000
+CACHE_WORDS = 250_000
+GROUP_CHARS = 500_000
 PUNCTUATION = string.punctuation
 #: First code point after the Latin letters that have a simple lower case.
 LATIN_END = "\u0250"

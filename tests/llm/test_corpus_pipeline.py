@@ -52,3 +52,15 @@ def test_each_stage_drops_its_case_and_keeps_the_rest(spark, folder):
             assert sum(shared in r.text for r in rows) == 1
     packed = corpus_pipeline.run(spark, root)
     assert {r.doc_id for r in packed.collect()} == kept
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_judged_each_on_its_own(spark, folder):
+    root, _ = folder
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    good, question = (docs.where(f"doc_id = {i}").first() for i in (20, 104))
+    odd = [(None, "12 34"), (None, question.text), (None, good.text + " zusatz"), (7, question.text), (7, good.text), (7, good.text)]
+    rows = [(i, t, "en", "web", len(t)) for i, t in odd]
+    left = spark.createDataFrame(rows, docs.schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, root).checkpoint()
+    assert [r.text.split("\n")[0] for r in left.collect()] == [good.text.split("\n")[0]]
