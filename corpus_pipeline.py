@@ -24,18 +24,25 @@ from docsentinel.sources.tables import read_table
 #: A text belongs to no known language if the nearest one has a smaller share of its n-grams.
 MIN_COVERAGE = 0.15
 SEQUENCE_TOKENS = 2048
+#: Number of a row within a stage.  Rows are dropped by it, since ids can be null or repeat.
+ROW = "_row"
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays the same."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), run_folder(spark, "corpus-rows"))
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose id is not listed."""
-    listed = cut_lineage(rejected.select("doc_id").distinct())
-    return join_measured(docs, listed, "doc_id", "left_anti")
+    """The numbered documents whose row is not listed."""
+    return join_measured(docs, cut_lineage(rejected.select(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and texts in none of the labelled languages."""
-    filters = learn_languages(docs)
-    found = identify_languages(docs, filters)
+    docs = _numbered(spark, docs)
+    filters = learn_languages(docs, ROW)
+    found = identify_languages(docs, filters, ROW)
     unknown = F.col("lang_pred") == UNKNOWN
     if filters.languages:
         unknown |= F.col("coverage") < MIN_COVERAGE
@@ -44,7 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that repeat elsewhere, and documents that hold nothing else."""
-    left = drop_repeated_lines(docs)
+    left = drop_repeated_lines(_numbered(spark, docs), ROW)
     emptied = (F.size("lines_dropped") > 0) & (F.trim(F.translate("text", "\n\t\r", "   ")) == "")
     return (left.where(~F.coalesce(emptied, F.lit(False)))
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
@@ -52,12 +59,14 @@ def drop_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, find_near_copies(docs).where(~F.col("keep")))
+    docs = _numbered(spark, docs)
+    return _without(docs, find_near_copies(docs, ROW).where(~F.col("keep")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    docs = _numbered(spark, docs)
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), key=ROW)
     return _without(docs, found.where("contaminated"))
 
 
