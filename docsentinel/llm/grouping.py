@@ -21,7 +21,7 @@ TILE_ITEMS = 1024
 MAX_BROADCAST_BYTES = 32 << 20
 
 
-def join_measured(large: DataFrame, small: DataFrame, on: str, how: str) -> DataFrame:
+def join_measured(large: DataFrame, small: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join with a stored table, which is broadcast only if it is counted to be small.
 
     This spares large texts a shuffle.  Beyond the bound, both sides are shuffled.

@@ -126,11 +126,32 @@ def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
     return distance
 
 
+def edits_by_words(a: str, b: str, ahead: int = 3) -> int:
+    """Edits that surely suffice to turn one text into the other.
+
+    Walks through the words of both.  Where they differ, it skips to the nearest
+    words that match, at most ``ahead`` of them, and replaces what lies between.
+    """
+    left, right = a.split(" "), b.split(" ")
+    i = j = edits = 0
+    skips = sorted(((x, y) for x in range(ahead + 1) for y in range(ahead + 1) if x or y), key=sum)
+    while i < len(left) and j < len(right):
+        if left[i] == right[j]:
+            i, j = i + 1, j + 1
+            continue
+        x, y = next((s for s in skips if left[i + s[0]:i + s[0] + 1] == right[j + s[1]:j + s[1] + 1] != []), (1, 1))
+        edits += max(sum(map(len, left[i:i + x])) + x, sum(map(len, right[j:j + y])) + y)
+        i, j = i + x, j + y
+    return edits + max(sum(map(len, left[i:])) + len(left) - i, sum(map(len, right[j:])) + len(right) - j)
+
+
 def similar(a: str, b: str, min_similarity: float = MIN_SIMILARITY) -> bool:
     """Whether the edits from one to the other leave that share of the longer text."""
     room = (1 - min_similarity) * max(len(a), len(b)) + 1e-6  # the bound itself passes, whatever its rounding
     if abs(len(a) - len(b)) > room:
         return False
+    if edits_by_words(a, b) <= room:
+        return True
     start = len(commonprefix([a, b]))
     a, b = a[start:], b[start:]
     end = len(commonprefix([a[::-1], b[::-1]]))
