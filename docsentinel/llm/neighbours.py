@@ -10,15 +10,17 @@ then, any closer vector would almost surely have collided often enough.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from docsentinel.llm.blocks import finite, matrix, search_blocks
 from docsentinel.sources.tables import read_table
 
 #: Random projections, and the share of them in which a neighbour has to collide.
@@ -28,7 +30,7 @@ COLLISIONS = 0.52
 #: Factor by which windows grow, and the first radius relative to the spread of the data.
 GROWTH = 1.25
 FIRST_RADIUS = 0.05
-#: Vectors in one index, and queries that one task runs against it.
+#: Vectors in one index, and queries that run against it at a time.
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 
@@ -80,63 +82,46 @@ class CollisionIndex:
         return [((found := np.flatnonzero(np.isfinite(d))), d[found]) for d in distances]
 
 
-def _usable(vector: Column) -> Column:
-    """Finite in every component, and not zero in all."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    return vector.isNotNull() & F.forall(vector, finite) & F.exists(vector, lambda x: x != 0)
-
-
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    return flat.reshape(len(column), -1)
-
-
 def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 10, key: str = "vec_id",
                        vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest candidates found for each query, by Euclidean distance.
 
     Returns ``query_id``, ``rank`` (from 1), the candidate's key and ``score``,
     the distance in double precision.  Ties go to the smaller key.  A candidate
-    with the query's own key is left out.  Vectors that are null, zero or hold
-    a null or non-finite component take no part, and vectors of different
-    length are never compared.  Repeated rows count once each.  With fewer than
-    ``k`` candidates all are returned.
+    with the query's own key is left out.  Rows with a null key take no part, nor do
+    vectors that are null, zero or hold a null or non-finite component, and vectors
+    of different length are never compared.  Repeated candidates count once each.
+    With fewer than ``k`` candidates all are returned.
 
-    Candidates are cut into blocks of about ``BLOCK_ROWS``, each indexed once
-    for every ``BLOCK_QUERIES`` queries, so a task holds a bounded part of both.
+    Candidates are cut into blocks of about ``BLOCK_ROWS``.  Each is indexed once,
+    and all queries pass through it.
     """
-    blocks = max(1, ceil(candidates.count() / BLOCK_ROWS))
-    query_blocks = max(1, ceil(queries.count() / BLOCK_QUERIES))
+    def usable(df: DataFrame) -> DataFrame:
+        return (df.select(F.col(key).alias("id"), F.col(vector).alias("vector"))
+                .where(F.col("id").isNotNull() & finite(F.col("vector")) & F.exists("vector", lambda x: x != 0)))
 
-    def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return (df.select(F.col(key).alias("id"), F.col(vector).alias("vector")).where(_usable(F.col("vector")))
-                .select("*", F.size("vector").alias("dimension"),
-                        F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
-                        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)))
-
-    keys = ["dimension", "block", "query_block"]
     schema = T.StructType([
         T.StructField("query_id", queries.schema[key].dataType), T.StructField(key, candidates.schema[key].dataType),
         T.StructField("score", T.DoubleType())])
     arrow_schema = to_arrow_schema(schema)
 
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = []
-        if len(asked) and len(held):
-            ids = held.column("id").to_numpy()
-            index = CollisionIndex(_matrix(held.column("vector")))
+    def open_index(held: pa.Table) -> Callable[[pa.Table], pa.Table]:
+        ids, index = held.column("id").to_numpy(), CollisionIndex(matrix(held.column("vector")))
+
+        def answer(asking: pa.Table) -> pa.Table:
+            found = []
             # One more than k, since the query itself may be among the candidates.
-            results = index.search(_matrix(asked.column("vector")), k + 1)
-            for query, (at, distance) in zip(asked.column("id").to_pylist(), results):
+            results = index.search(matrix(asking.column("vector")), k + 1)
+            for query, (at, distance) in zip(asking.column("id").to_pylist(), results):
                 other = ids[at] != query
                 best = np.lexsort((ids[at][other], distance[other]))[:k]
                 found += [(query, i, d) for i, d in zip(ids[at][other][best].tolist(), distance[other][best].tolist())]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table([pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+            columns = list(zip(*found)) or [[], [], []]
+            return pa.table([pa.array(c, f.type) for c, f in zip(columns, arrow_schema)], schema=arrow_schema)
+
+        return answer
 
-    asked = dealt(queries, "query_block", query_blocks, "block", blocks)
-    held = dealt(candidates, "block", blocks, "query_block", query_blocks)
-    found = asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(search, schema)
+    found = search_blocks(usable(candidates), usable(queries), BLOCK_ROWS, BLOCK_QUERIES, open_index, schema)
     order = Window.partitionBy("query_id").orderBy("score", key)
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", key, "score"))

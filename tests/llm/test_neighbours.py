@@ -57,3 +57,10 @@ def test_odd_vectors_take_no_part(spark):
 def test_identical_vectors_end_the_search():
     found = CollisionIndex(np.ones((30, 4))).search(np.ones((1, 4)), 5)
     assert len(found[0][0]) >= 5
+
+
+def test_rows_without_a_key_take_no_part(spark):
+    rows = [(None, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [3.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(df, df).collect()
+    assert sorted((r.query_id, r.vec_id) for r in got) == [(1, 2), (2, 1)]
