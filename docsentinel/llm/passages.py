@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsentinel.llm.grouping import join_measured
 from docsentinel.session import cut_lineage, run_folder
 from docsentinel.sources.csv_io import materialize
 from docsentinel.sources.tables import read_table
@@ -120,15 +119,17 @@ def find_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text
         *own, T.StructField("start", T.IntegerType()), T.StructField("windows", T.IntegerType()),
         T.StructField("seed", T.LongType()), T.StructField("content", T.LongType())])), run_folder(df.sparkSession, "stretches"))
 
+    # Stored tables join here, as Spark splits the hot keys of those only.
+    met = cut_lineage(stretches.groupBy("seed").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+                      .where("low < high").select("seed"))
+    meeting = cut_lineage(stretches.join(met, "seed"))
     # Equal stretches count once from here on; the first row that has one may still repeat parts of others.
-    alike = cut_lineage(stretches.groupBy("seed", "content").agg(F.min("key").alias("first"), F.max("key").alias("last")))
-    met = cut_lineage(alike.groupBy("seed").agg(F.count("*").alias("kinds"), F.min("first").alias("low"),
-                                                F.max("first").alias("high")).where("kinds > 1 and low < high").select("seed"))
-    differing = join_measured(alike, met.withColumn("extend", F.lit(True)), "seed", "left")
-    shared = cut_lineage(differing.where("first < last or extend").select(
+    alike = cut_lineage(meeting.groupBy("seed", "content").agg(F.min("key").alias("first"), F.max("key").alias("last")))
+    differing = cut_lineage(alike.groupBy("seed").agg(F.min("first").alias("low"), F.max("first").alias("high"))
+                            .where("low < high").select("seed", F.lit(True).alias("extend")))
+    shared = cut_lineage(alike.join(differing, "seed", "left").where("first < last or extend").select(
         "seed", "content", "first", F.coalesce("extend", F.lit(False)).alias("extend")))
-    found = cut_lineage(join_measured(stretches, shared, ["seed", "content"], "inner")
-                        .where("key > first or extend")
+    found = cut_lineage(meeting.join(shared, ["seed", "content"]).where("key > first or extend")
                         .select("key", "text_id", "start", "windows", (F.col("key") > F.col("first")).alias("whole")))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,13 +146,11 @@ def find_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text
 
     unsettled = cut_lineage(found.where("not whole").groupBy("key", "text_id").agg(
         F.collect_set(F.struct("start", "windows")).alias("stretches")))
-    extended = cut_lineage(join_measured(keyed, unsettled, ["key", "text_id"], "inner").dropDuplicates(["key", "text_id"])
-                           .mapInArrow(extend, T.StructType([
-                               *own, T.StructField("start", T.IntegerType()), T.StructField("seed", T.LongType()),
-                               T.StructField("content", T.LongType())])))
+    extended = cut_lineage(keyed.join(unsettled, ["key", "text_id"]).mapInArrow(extend, T.StructType([
+        *own, T.StructField("start", T.IntegerType()), T.StructField("seed", T.LongType()), T.StructField("content", T.LongType())])))
     first = cut_lineage(extended.groupBy("seed", "content").agg(F.min("key").alias("first"), F.max("key").alias("last"))
                         .where("first < last").drop("last"))
-    repeated = join_measured(extended, first, ["seed", "content"], "inner").where("key > first")
+    repeated = extended.join(first, ["seed", "content"]).where("key > first")
 
     covered = found.where("whole").select("key", "text_id", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     return (covered.union(repeated.select("key", "text_id", "start", F.col("start") + window))
@@ -203,7 +202,7 @@ def drop_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, ranges_type), pa.array(texts, pa.string())],
                 names=schema.names)
 
-    return (join_measured(rows, found, ["key", "text_id"], "left").select("key", "text", "ranges")
+    return (rows.join(found, ["key", "text_id"], "left").select("key", "text", "ranges")
             .mapInArrow(remove, schema))
 
 
