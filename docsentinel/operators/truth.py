@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from docsentinel.functions.flags import parse_fraud_flag
 from docsentinel.functions.ids import clean_id, image_id, strip_ws
@@ -95,3 +95,34 @@ def unmatched_ids(features: DataFrame, idlabel: DataFrame, idmeta: DataFrame) ->
     keys = idlabel.select(clean_id("id").alias("key")).union(idmeta.select(clean_id("id").alias("key")))
     f = features.withColumn("_key", strip_ws("id"))
     return f.join(keys, f["_key"] == keys["key"], "left_anti").drop("_key")
+
+
+def _deletion_keys(text: Column) -> Column:
+    """The text, and the text with each of its characters left out; any two within one edit share one."""
+    places = F.sequence(F.lit(1), F.length(text))
+    shorter = F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+    return F.array_distinct(F.concat(F.array(text), F.when(F.length(text) > 0, shorter).otherwise(F.array().cast("array<string>"))))
+
+
+def repair_ids(features: DataFrame, idlabel: DataFrame, idmeta: DataFrame) -> DataFrame:
+    """Truth ids that an unmatched embedding id probably stands for.
+
+    Ids are compared without what follows their first dot, such as a leftover file
+    suffix.  Returns ``id``, ``candidate_id``, ``edits`` (0 if they are then equal,
+    1 if one character inserted, removed or replaced makes them so) and the
+    candidate's ``isfraud``.  An id with an equal candidate lists no others, and
+    ids without a candidate are left out.  Candidates meet on keys with one
+    character left out, so no pair of unlike ids is formed.
+    """
+    stem = lambda c: F.substring_index(c, ".", 1)
+    keys = truth_keys(idlabel, idmeta)
+    unmatched = cut_lineage(features.select(strip_ws("id").alias("id")).where("id is not null").distinct()
+                            .join(keys, F.col("id") == F.col("key"), "left_anti"))
+    asked = unmatched.select("id", stem("id").alias("stem"))
+    listed = keys.select(F.col("key").alias("candidate_id"), stem("key").alias("candidate_stem"), "isfraud")
+    equal = cut_lineage(asked.join(listed, F.col("stem") == F.col("candidate_stem")).select(
+        "id", "candidate_id", F.lit(0).alias("edits"), "isfraud"))
+    met = (asked.join(equal, "id", "left_anti").withColumn("part", F.explode(_deletion_keys(F.col("stem"))))
+           .join(listed.withColumn("part", F.explode(_deletion_keys(F.col("candidate_stem")))), "part")
+           .where(F.levenshtein("stem", "candidate_stem") == 1))
+    return equal.union(met.select("id", "candidate_id", F.lit(1), "isfraud").distinct())

@@ -9,7 +9,7 @@ from docsentinel.functions.payload import payload_status
 from docsentinel.operators import audit as A
 from docsentinel.operators import reports as R
 from docsentinel.operators import sampling as S
-from docsentinel.operators.truth import label_images, narrow_truth, unmatched_ids
+from docsentinel.operators.truth import label_images, narrow_truth, repair_ids, unmatched_ids
 from docsentinel.plans.result_sql import (
     FLAG_SQL, KEYS_CTE, NARROW_TRUTH_CTE, clean_sql, image_id_sql, strip_sql)
 from docsentinel.sources.tables import Tables
@@ -95,6 +95,12 @@ def document_sampling(spark: SparkSession, root: str, fraction: float = 0.01, n:
     return label_images(picked, truth).select("id", "imageData", "label", "fraudpattern")
 
 
+def unmatched_id_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The truth entries that embeddings without one probably belong to, at most one edit away."""
+    t = Tables(spark, root)
+    return repair_ids(t.clip_features, t.idlabel, t.idmeta)
+
+
 _IMG = f"img AS (SELECT {image_id_sql('name')} AS id, imageData, captured_at FROM idimage)"
 
 NARROW_TRUTH_SQL = f"""WITH {NARROW_TRUTH_CTE}
@@ -155,3 +161,12 @@ s AS (SELECT id FROM ids WHERE substr(md5('42:' || id), 1, 16) < '028f5c28f5c28f
       ORDER BY substr(md5('42:' || id), 1, 16), id LIMIT 5)
 SELECT i.id, i.imageData, CAST(coalesce(n.label, 0) AS INTEGER) AS label, n.fraudpattern
 FROM img i LEFT JOIN narrow n ON i.id = n.id WHERE i.id IN (SELECT id FROM s)"""
+
+UNMATCHED_ID_REPAIR_SQL = f"""WITH {KEYS_CTE},
+asked AS (SELECT DISTINCT {strip_sql('id')} AS id FROM clip_features WHERE id IS NOT NULL),
+near AS (SELECT a.id, k.key AS candidate_id, k.isfraud,
+                levenshtein(split_part(a.id, '.', 1), split_part(k.key, '.', 1)) AS edits
+         FROM asked a JOIN keys k ON levenshtein(split_part(a.id, '.', 1), split_part(k.key, '.', 1)) <= 1
+         WHERE a.id NOT IN (SELECT key FROM keys))
+SELECT id, candidate_id, CAST(edits AS INTEGER) AS edits, CAST(isfraud AS INTEGER) AS isfraud
+FROM near QUALIFY edits = min(edits) OVER (PARTITION BY id)"""
