@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from docsentinel.functions.ids import clean_id
 from docsentinel.functions.payload import payload_status
 from docsentinel.operators.scoring import DenseHead, score_wide
-from docsentinel.session import job_folder, run_folder
+from docsentinel.session import job_folder
 from docsentinel.sources import csv_io
 from docsentinel.sources.schemas import SCHEMAS
 from docsentinel.sources.tables import Tables, table_path
@@ -53,15 +53,17 @@ def load_csv_exports(spark: SparkSession, exports: str, out: str | None = None)
 
     ``exports`` holds ``idimage.csv``, ``idlabel.csv``, ``idmeta.csv`` and
     ``clip_features.csv``, each a file or a folder of part files with a header.
-    Values may hold quotes, commas and line breaks, so a file is read by one
-    task; large exports should come in parts.  Writes ``<table>.parquet`` under
-    ``out``, replacing earlier ones, and returns row and id counts per table.
+    Values may hold quotes, commas and line breaks.  Only a table with line breaks
+    inside values is read by one task for each file; others are read in parts.
+    Writes ``<table>.parquet`` under ``out``, by default the same folder for every
+    run on these exports, replacing earlier ones.  Returns row and id counts per table.
     """
-    out = out or run_folder(spark, "tables")
+    out = out or job_folder(spark, "tables", exports)
     counts = None
     for name, key in EXPORTS.items():
         types = {f.name: f.dataType for f in SCHEMAS[name]}
-        rows = csv_io.read_csv_typed(spark, f"{exports}/{name}.csv", types=types, multi_line=True)
+        path = f"{exports}/{name}.csv"
+        rows = csv_io.read_csv_typed(spark, path, types=types, multi_line=csv_io.has_line_breaks(spark, path))
         loaded = csv_io.materialize(rows, table_path(out, name))
         given = F.when(F.col(key) != "", F.col(key))
         count = loaded.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"),

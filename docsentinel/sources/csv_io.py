@@ -57,6 +57,15 @@ def write_csv(df: DataFrame, path: str) -> Written:
     return Written(seen.get["rows"], seen.get["multi_line"])
 
 
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a value in the files spans lines: some line then has an odd number of quotes.
+
+    Looks at single lines in parallel, however large a file is.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Header CSV with every column kept as text (padding and leading zeros survive)."""
     return (spark.read.options(**_CSV_COMMON).option("inferSchema", "false")
@@ -87,6 +96,7 @@ def read_csv_typed(spark: SparkSession, path: str, types: dict[str, T.DataType]
     header = csv_header(spark, path)
     if types is None and default is None:
         inferred = (spark.read.options(**_CSV_COMMON).option("inferSchema", "true")
+                    .option("nullValue", NULL_MARKER).option("multiLine", str(multi_line).lower())
                     .option("maxCharsPerColumn", "-1").csv(path))
         types = {f.name: f.dataType for f in inferred.schema.fields}
         types["id"] = T.StringType()

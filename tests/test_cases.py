@@ -5,6 +5,7 @@ import os
 import pytest
 
 from docsentinel.plans import cases, reports
+from docsentinel.session import job_folder
 from docsentinel.sources import csv_io
 from docsentinel.streaming import jobs
 from tests.sql_check import assert_same, duck
@@ -57,3 +58,14 @@ def test_loaded_exports_equal_the_original_tables(spark, data_root, scratch):
         text = [c for c, kind in df.dtypes if kind == "string"]
         plain, back = df.fillna("", text), loaded.fillna("", text)
         assert plain.exceptAll(back).isEmpty() and back.exceptAll(plain).isEmpty()
+
+
+def test_exports_loaded_again_replace_the_tables(spark, data_root, scratch):
+    root = folder_of(data_root, "sf0.001")
+    for name in cases.EXPORTS:
+        csv_io.write_csv(spark.read.parquet(f"{root}/{name}.parquet"), f"{scratch}/{name}.csv")
+    first = {r.table_name: r.n_rows for r in cases.load_csv_exports(spark, scratch).collect()}
+    csv_io.write_csv(spark.read.parquet(f"{root}/idlabel.parquet").limit(2), f"{scratch}/idlabel.csv")
+    again = {r.table_name: r.n_rows for r in cases.load_csv_exports(spark, scratch).collect()}
+    assert again == {**first, "idlabel": 2}
+    assert spark.read.parquet(f"{job_folder(spark, 'tables', scratch)}/idlabel.parquet").count() == 2

@@ -30,3 +30,12 @@ def test_materialize_reads_the_written_copy(spark, scratch):
     back = csv_io.materialize(df, f"{scratch}/m")
     assert "parquet" in back.inputFiles()[0] or back.inputFiles()[0].endswith(".parquet")
     assert sorted(r["x"] for r in back.collect()) == [0, 2, 4, 6, 8]
+
+
+def test_types_are_inferred_from_whole_values(spark, scratch):
+    df = spark.createDataFrame([("a\nb", 1), ("c", 2), ("007", None)], "note string, n int").repartition(1)
+    assert csv_io.write_csv(df, f"{scratch}/i").multi_line and csv_io.has_line_breaks(spark, f"{scratch}/i")
+    back = csv_io.read_csv_typed(spark, f"{scratch}/i", multi_line=True)
+    assert dict(back.dtypes)["n"] == "int" and back.count() == 3
+    csv_io.write_csv(df.where("n = 2"), f"{scratch}/j")
+    assert not csv_io.has_line_breaks(spark, f"{scratch}/j")
