@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,16 @@ ROW = "_row"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, stored so that it stays the same."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), run_folder(spark, "corpus-rows"))
+    """The documents with a number for each row, from its place in the stored files.
+
+    Every file has a random range of 62-bit numbers, so the ranges of a million files
+    hardly ever meet.  Documents that are not read from files are stored first.
+    """
+    try:
+        place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    except AnalysisException:
+        return _numbered(spark, materialize(docs, run_folder(spark, "corpus-rows")))
+    return place.withColumn(ROW, F.shiftrightunsigned(F.xxhash64("_file"), 2) + F.col("_index")).drop("_file", "_index")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
