@@ -25,21 +25,22 @@ from docsentinel.sources.tables import read_table
 #: A text belongs to no known language if the nearest one has a smaller share of its n-grams.
 MIN_COVERAGE = 0.15
 SEQUENCE_TOKENS = 2048
-#: Number of a row within a stage.  Rows are dropped by it, since ids can be null or repeat.
+#: Identity of a row within a stage.  Rows are dropped by it, since ids can be null or repeat.
 ROW = "_row"
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, from its place in the stored files.
+    """The documents with an identity for each row: its id, then a number from its place in the stored files.
 
     Every file has a random range of 62-bit numbers, so the ranges of a million files
-    hardly ever meet.  Documents that are not read from files are stored first.
+    hardly ever meet.  Documents that are not read straight from files are stored first.
     """
     try:
         place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     except AnalysisException:
         return _numbered(spark, materialize(docs, run_folder(spark, "corpus-rows")))
-    return place.withColumn(ROW, F.shiftrightunsigned(F.xxhash64("_file"), 2) + F.col("_index")).drop("_file", "_index")
+    number = F.shiftrightunsigned(F.xxhash64("_file"), 2) + F.col("_index")
+    return place.withColumn(ROW, F.struct("doc_id", number.alias("number"))).drop("_file", "_index")
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
