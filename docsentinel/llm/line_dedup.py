@@ -185,8 +185,9 @@ def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
         run_folder(df.sparkSession, "lines"))
     distinct = cut_lineage(lines.groupBy("line_id").agg(
         F.min(F.struct("key", "number")).alias("first"), F.count("*").alias("uses")))
-    shared = shared_buckets(lines.where("buckets is not null").dropDuplicates(["line_id"])
-                            .select(F.explode("buckets").alias("bucket"), F.col("line_id").alias("item")))
+    # A line has its buckets once for each batch it is in.  Dealt by bucket, repeats go without another exchange.
+    entries = lines.select(F.explode("buckets").alias("bucket"), F.col("line_id").alias("item"))
+    shared = shared_buckets(entries.repartition("bucket").distinct())
 
     wanted = cut_lineage(shared.select(F.col("item").alias("line_id")).distinct())
     holders = cut_lineage(join_measured(distinct, wanted, "line_id", "left_semi").select(

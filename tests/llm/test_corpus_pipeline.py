@@ -8,6 +8,8 @@ import random
 import pytest
 
 import corpus_pipeline
+from docsentinel.session import run_folder
+from docsentinel.sources.csv_io import materialize
 
 LETTERS = {"en": "abcdefgh", "de": "mnopqrst"}
 
@@ -42,7 +44,7 @@ def test_each_stage_drops_its_case_and_keeps_the_rest(spark, folder):
     docs = spark.read.parquet(f"{root}/documents.parquet")
     columns, kept = docs.columns, {r.doc_id for r in docs.collect()}
     for (name, stage), gone in zip(corpus_pipeline.STAGES[:-1], [{100, 101, 102}, set(), {103}, {104}]):
-        docs = stage(spark, docs, root).checkpoint()
+        docs = materialize(stage(spark, docs, root), run_folder(spark, name.replace(" ", "-")))
         assert docs.columns == columns
         kept -= gone
         rows = docs.collect()
@@ -62,5 +64,5 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_judged_each_on_its_own(sp
     rows = [(i, t, "en", "web", len(t)) for i, t in odd]
     left = spark.createDataFrame(rows, docs.schema)
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        left = stage(spark, left, root).checkpoint()
+        left = materialize(stage(spark, left, root), run_folder(spark, "left"))
     assert [r.text.split("\n")[0] for r in left.collect()] == [good.text.split("\n")[0]]
