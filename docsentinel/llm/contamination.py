@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docsentinel.llm.workers import return_memory
 from docsentinel.sources.tables import read_table
 
 #: ASCII letters in lower case, digits and the bytes of other characters; all else is a space.
@@ -120,6 +121,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
             T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         only = Matcher(sent[0].value, window) if len(sent) == 1 else None
         for batch in batches:
             texts = batch.column(1)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from docsentinel.llm.workers import return_memory
 from docsentinel.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -116,6 +117,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
     picked = usable.where(draw < share[F.col("lang")]).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             for language in pa.compute.unique(batch.column(1)).to_pylist():
                 own = batch.column(0).filter(pa.compute.equal(batch.column(1), language))
@@ -160,6 +162,7 @@ def identify_languages(df: DataFrame, filters: LanguageFilters, key: str = "doc_
         return sent.value.languages[best], float(hits[best] / max(hits.sum(), 1e-9)), float(hits[best] / total)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             names, scores, coverage = zip(*[decide(t.as_py()) for t in batch.column(1)]) if len(batch) else ((), (), ())
             yield pa.RecordBatch.from_arrays(

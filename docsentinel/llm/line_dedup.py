@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from docsentinel.llm.contamination import WORD_BYTES
 from docsentinel.llm.grouping import group_similar, join_measured, shared_buckets
+from docsentinel.llm.workers import return_memory
 from docsentinel.session import cut_lineage, run_folder
 from docsentinel.sources.csv_io import materialize
 from docsentinel.sources.tables import read_table
@@ -209,6 +210,7 @@ def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
 def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number, identity and candidate keys of every line with words; short
     lines have no keys, and those of a line that repeats in a batch are written once."""
+    return_memory()
     for batch in batches:
         seen: set[int] = set()
         for rows in _document_groups(batch.column(1)):

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from docsentinel.llm.numbering import number_rows
+from docsentinel.llm.workers import return_memory
 from docsentinel.session import cut_lineage
 from docsentinel.sources.tables import read_table
 
@@ -137,6 +138,7 @@ def tokenize_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "do
         T.StructField("ids_crc32", T.LongType())])
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         encoder = definition.value.encoder
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
