@@ -64,7 +64,7 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``slices[r]`` has bit l set if the filter of ``languages[l]`` has bit r."""
+    """``slices[l // 64, r]`` has bit l % 64 set if the filter of ``languages[l]`` has bit r."""
 
     languages: list[str]
     slices: np.ndarray
@@ -73,12 +73,10 @@ class LanguageFilters:
     @classmethod
     def build(cls, languages: list[str], grams: np.ndarray, owners: np.ndarray) -> LanguageFilters:
         """``owners[i]`` is the position of the language that has n-gram ``grams[i]``."""
-        if len(languages) > 64:
-            raise ValueError("a mask holds up to 64 languages")
-        slices = np.zeros(1 << ROW_BITS, np.uint64)
+        slices = np.zeros((max(1, -(-len(languages) // 64)), 1 << ROW_BITS), np.uint64)
         for row in cls._rows(grams):
-            np.bitwise_or.at(slices, row, np.uint64(1) << owners.astype(np.uint64))
-        fill = np.array([np.mean(slices >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))])
+            np.bitwise_or.at(slices, (owners // 64, row), np.uint64(1) << (owners % 64).astype(np.uint64))
+        fill = np.array([np.mean(slices[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))])
         return cls(languages, slices, fill ** len(MULTIPLIERS))
 
     @staticmethod
@@ -89,11 +87,13 @@ class LanguageFilters:
         """Number of n-grams, and how many each language has beyond chance."""
         total, found = 0, np.zeros(len(self.languages))
         for grams in ngrams(text):
-            first, *others = (self.slices[row] for row in self._rows(grams))
-            for mask in others:
-                first &= mask
+            rows = self._rows(grams)
             total += len(grams)
-            found += [np.count_nonzero(first & np.uint64(1 << i)) for i in range(len(found))]
+            for start, masks in zip(range(0, len(found), 64), self.slices):
+                first, *others = (masks[row] for row in rows)
+                for mask in others:
+                    first &= mask
+                found[start:start + 64] += [np.count_nonzero(first & np.uint64(1 << i)) for i in range(min(64, len(found) - start))]
         return total, np.maximum(0, (found - total * self.false_rate) / (1 - self.false_rate))
 
 
@@ -111,7 +111,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
     sizes = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r.lang for r in sizes]
     if not languages:
-        return LanguageFilters([], np.zeros(1 << ROW_BITS, np.uint64), np.zeros(0))
+        return LanguageFilters.build([], np.zeros(0, np.uint64), np.zeros(0, np.int64))
     share = F.create_map(*[x for r in sizes for x in (F.lit(r.lang), F.lit(min(1.0, rows / r["count"])))])
     draw = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / (1 << 20)
     picked = usable.where(draw < share[F.col("lang")]).select("text", "lang")
@@ -155,11 +155,12 @@ def identify_languages(df: DataFrame, filters: LanguageFilters, key: str = "doc_
                            T.StructField("score", T.DoubleType()), T.StructField("coverage", T.DoubleType())])
 
     def decide(text: str | None) -> tuple[str, float, float]:
-        total, hits = sent.value.hits(text or "")
-        if not total or not len(hits):
+        # Combining marks are part of words, but no letters of their own.
+        if not sent.value.languages or not any(map(str.isalpha, text or "")):
             return UNKNOWN, 0.0, 0.0
+        total, hits = sent.value.hits(text)
         best = int(np.argmax(hits))
-        return sent.value.languages[best], float(hits[best] / max(hits.sum(), 1e-9)), float(hits[best] / total)
+        return sent.value.languages[best], float(hits[best] / max(hits.sum(), 1e-9)), float(hits[best] / max(total, 1))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()

@@ -3,7 +3,6 @@
 import os
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from docsentinel.llm import language
@@ -34,7 +33,7 @@ def test_filters_return_every_owner_of_an_ngram():
     owners = np.repeat([0, 1, 2], 1000)
     filters = LanguageFilters.build(["a", "b", "c"], np.concatenate([grams, grams[:100]]),
                                     np.concatenate([owners, np.full(100, 2)]))
-    masks = np.bitwise_and.reduce([filters.slices[r] for r in filters._rows(grams)])
+    masks = np.bitwise_and.reduce([filters.slices[0, r] for r in filters._rows(grams)])
     assert np.all(masks >> owners.astype(np.uint64) & np.uint64(1))
     assert np.all(masks[:100] & np.uint64(4))
     assert np.mean(masks[100:] == np.uint64(1) << owners[100:].astype(np.uint64)) > 0.999
@@ -67,6 +66,15 @@ def test_nothing_learned_means_unknown(spark):
     assert identify_languages(df, learn_languages(df)).first().lang_pred == "und"
 
 
-def test_more_languages_than_bits_are_refused():
-    with pytest.raises(ValueError):
-        LanguageFilters.build([str(i) for i in range(65)], np.zeros(0, np.uint64), np.zeros(0, np.int64))
+def test_a_hundred_languages_are_told_apart():
+    texts = ["".join(chr(0x4E00 + 40 * i + j) for j in range(12)) for i in range(100)]
+    grams = [np.concatenate(list(ngrams(t))) for t in texts]
+    filters = LanguageFilters.build(list(map(str, range(100))), np.concatenate(grams),
+                                    np.repeat(np.arange(100), [len(g) for g in grams]))
+    assert [int(np.argmax(filters.hits(t)[1])) for t in texts] == list(range(100))
+
+
+def test_marks_without_letters_have_no_language(spark):
+    df = spark.createDataFrame([(1, "\u2764\ufe0f 12", "en"), (2, "some text", "en"), (3, "e\u0301t\u00e9", "fr")], SCHEMA)
+    found = {r.doc_id: r.lang_pred for r in identify_languages(df, learn_languages(df)).collect()}
+    assert found == {1: "und", 2: "en", 3: "fr"}
