@@ -19,7 +19,11 @@ stop, which suits scheduled runs; a continuous deployment swaps the trigger.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from docsentinel.functions.ids import image_id
 from docsentinel.functions.numeric import ratio_half_up
@@ -188,6 +192,91 @@ def streaming_fraud_rate_by_ethnicity(spark: SparkSession, root: str, out: str |
     return latest.select(*RATE_SCHEMA.names).orderBy(F.desc("fraud_rate"), "ethnicity")
 
 
+def captures(images: DataFrame) -> DataFrame:
+    """``id`` and ``captured_at`` of the uploads that have both, with a watermark."""
+    return (images.select(image_id("name").alias("id"), "captured_at").where("id IS NOT NULL AND captured_at IS NOT NULL")
+            .withWatermark("captured_at", LATE_DATA_TOLERANCE))
+
+
+def streaming_missing_embeddings(spark: SparkSession, root: str, out: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Uploads for which no embedding with the same id and capture time arrives.
+
+    Either may come first.  An upload waits in the join's state until the
+    watermark, 30 days behind the latest capture of the slower stream, passes its
+    capture time, and is then reported once for each time it was delivered.  After
+    a restart, the watermark moves once both streams have brought new rows.
+    """
+    out = out or run_folder(spark, "stream-missing-embeddings")
+    uploads = captures(stream_table(spark, root, "idimage", max_files_per_trigger=max_files_per_trigger))
+    feed = stream_table(spark, root, "embedding_feed", max_files_per_trigger=max_files_per_trigger)
+    embedded = (feed.select(F.col("id").alias("embedded_id"), F.col("captured_at").alias("embedded_at"))
+                .where("embedded_id IS NOT NULL AND embedded_at IS NOT NULL")
+                .withWatermark("embedded_at", LATE_DATA_TOLERANCE).dropDuplicates(["embedded_id", "embedded_at"]))
+    joined = uploads.join(embedded, F.expr("id = embedded_id AND captured_at = embedded_at"), "left_outer")
+    return _append(joined.where("embedded_id IS NULL").select("id", "captured_at"), out)
+
+
+#: Uploads of one document at most this far apart raise an alert.
+REPEAT_DAYS = 7
+_REPEAT_MICROS = REPEAT_DAYS * 86_400_000_000
+
+
+def _repeats(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Captures of one document and period that have an earlier one within ``REPEAT_DAYS``.
+
+    Periods are as long as the alert reaches, so of all captures in a period only
+    the first can lack an earlier one, and only the last capture of the period
+    before can be near it.  The state holds these two.
+    """
+    if state.hasTimedOut:
+        state.remove()
+        return
+    document, period = key[0], int(key[1])
+    first, alerted, before = state.get if state.exists else (None, False, None)
+    raised: list[int] = []
+    for part in parts:
+        earlier = part.loc[part["period_before"], "micros"]
+        if len(earlier):
+            before = max(int(earlier.max()), before if before is not None else int(earlier.max()))
+        own = sorted(part.loc[~part["period_before"], "micros"].tolist())
+        if own and (first is None or own[0] < first):
+            if first is not None and not alerted:
+                raised.append(first)
+            first, alerted = own.pop(0), False
+        raised += own
+    if first is not None and not alerted and before is not None and first - before <= _REPEAT_MICROS:
+        raised.append(first)
+        alerted = True
+    state.update((first, alerted, before))
+    # No capture of this period can arrive once the watermark has passed its end.
+    state.setTimeoutTimestamp(max((period + 1) * _REPEAT_MICROS // 1000, state.getCurrentWatermarkMs() + 1))
+    yield pd.DataFrame({"id": [document] * len(raised), "micros": pd.Series(raised, dtype="int64")})
+
+
+def streaming_repeat_upload_alerts(spark: SparkSession, root: str, out: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """One alert for each capture that follows another of the same document within seven days.
+
+    The alert is raised by whichever of the two arrives last.  Repeated delivery
+    of one capture is no repeat.  State is kept per document and week, so a
+    document that is uploaded all the time is spread over tasks, and released
+    once the watermark, 30 days behind the latest capture seen, has passed.
+    """
+    out = out or run_folder(spark, "stream-repeat-uploads")
+    once = captures(stream_table(spark, root, "idimage", max_files_per_trigger=max_files_per_trigger)).dropDuplicates(
+        ["id", "captured_at"])
+    micros = F.unix_micros("captured_at")
+    # Each capture also goes to the next period, as one of the period before.
+    sides = F.explode(F.array(F.lit(False), F.lit(True))).alias("period_before")
+    periods = once.select("id", "captured_at", micros.alias("micros"), sides).withColumn(
+        "period", F.floor(F.col("micros") / F.lit(_REPEAT_MICROS)) + F.col("period_before").cast("long"))
+    alerts = periods.groupBy("id", "period").applyInPandasWithState(
+        _repeats, "id string, micros long", "first long, alerted boolean, before long", "append",
+        GroupStateTimeout.EventTimeTimeout)
+    return _append(alerts.select("id", F.timestamp_micros("micros").alias("captured_at")), out)
+
+
 STREAMING_FRAUD_RATE_TREND_SQL = """WITH units AS (
   SELECT unit, bias, weights FROM head_weights WHERE layer = 1),
 top AS (SELECT bias, weights FROM head_weights WHERE layer = 2),
@@ -217,5 +306,10 @@ HOURLY_INTAKE_COUNTS_SQL = f"""SELECT timezone('UTC', date_trunc('hour', capture
        {_STATUS_SQL} AS status, CAST(count(*) AS BIGINT) AS n_images
 FROM idimage WHERE captured_at IS NOT NULL GROUP BY 1, 2, 3"""
 
+STREAMING_REPEAT_UPLOAD_ALERTS_SQL = f"""WITH captures AS (
+  SELECT DISTINCT {_IMAGE_ID_SQL} AS id, captured_at FROM idimage WHERE name IS NOT NULL AND captured_at IS NOT NULL),
+ordered AS (SELECT *, lag(captured_at) OVER (PARTITION BY id ORDER BY captured_at) AS earlier FROM captures)
+SELECT id, timezone('UTC', captured_at) AS captured_at FROM ordered WHERE captured_at - earlier <= INTERVAL 7 DAY"""
+
 STREAMING_HIGH_RISK_ALERTS_SQL = f"""WITH {SCORED_CTE}
 SELECT id, probability FROM scored WHERE probability > 0.9"""

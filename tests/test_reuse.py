@@ -7,7 +7,8 @@ import pytest
 
 from docsentinel.operators import similar_vectors
 from docsentinel.operators.similar_vectors import band_plan, similar_pairs
-from docsentinel.plans.reuse import REUSED_PICTURE_LINKS_SQL, reused_picture_links
+from docsentinel.plans.reuse import (
+    REUSED_IDENTITY_RINGS_SQL, REUSED_PICTURE_LINKS_SQL, reused_identity_rings_job, reused_picture_links)
 from tests.sql_check import duck
 
 
@@ -48,3 +49,14 @@ def test_documents_with_the_same_picture(spark, data_root, folder):
     got = {(r.id_a, r.id_b): r.similarity for r in reused_picture_links(spark, path).collect()}
     assert set(got) <= set(want) and len(got) >= 0.95 * len(want) > 0
     assert all(abs(got[pair] - want[pair]) < 0.001 for pair in got)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rings_of_documents_with_shared_pictures(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} data")
+    want = set(duck(path).execute(REUSED_IDENTITY_RINGS_SQL).fetchall())
+    got = [tuple(r) for r in reused_identity_rings_job(spark, path).collect()]
+    assert len(got) == len(set(got)) and len(want) > 0
+    assert len(set(got) ^ want) <= max(1, 0.05 * len(want))
