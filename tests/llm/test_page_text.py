@@ -39,6 +39,24 @@ def test_keeps_short_lists_and_tables_of_an_article(tag):
     assert main_text(page) == "\n\n".join([*paragraphs, "Owners", "Miller", "Baker", "1901", "sold"])
 
 
+def test_keeps_short_lists_and_tables_of_a_page_without_article():
+    long = [" ".join(PARAGRAPHS * 3)] * 5
+    page = (f'<div class="top"><ul>{LINKS}</ul></div><div class="story">' + "".join(f"<p>{p}</p>" for p in long)
+            + "<h2>Owners</h2><ul><li>Miller</li><li>Baker</li></ul><table><tr><td>1901</td><td>sold</td></tr></table></div>")
+    assert main_text(page) == "\n\n".join([*long, "Owners", "Miller", "Baker", "1901", "sold"])
+
+
+@pytest.mark.parametrize("page", [
+    f'<article><h1>The mill</h1><section class="search-for-meaning">{BODY}</section></article>',
+    f'<article><h1>The mill</h1>{BODY}</article><article><h2>The bakery</h2><p>It burnt down, too.</p></article>',
+    f'<main><article><h1>The mill</h1>{BODY}</article><article><p>It burnt down, too.</p></article></main>',
+    f'<main><h1>The mill</h1>{BODY}<h2>More stories</h2><ul>{LINKS}</ul></main>',
+    f'<main><h1>The mill</h1>{BODY}<div><h3>More stories</h3><p><a href="a">One</a></p><p><a href="b">Two</a></p></div></main>',
+])
+def test_keeps_the_article_without_what_stands_by_it(page):
+    assert main_text(page) == WANT
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""),
     ("", ""),
