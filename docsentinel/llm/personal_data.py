@@ -21,6 +21,8 @@ CONTEXT_CHARS = 48
 #: What a context word adds to the score of a span, and the score a span needs.
 CONTEXT_BONUS = 0.4
 MIN_SCORE = 0.5
+#: Spans gathered in one array before they are put together.
+SPANS_AT_ONCE = 128
 
 
 def _digits(value: Column) -> Column:
@@ -86,11 +88,28 @@ KINDS = (EMAIL, IP, CARD, PHONE, IBAN, SSN)
 BASE_KINDS = (EMAIL, IP, CARD, PHONE)
 
 
-def _located(kind: Kind, text: Column, values: Column) -> Column:
-    """Spans of ``values``, the matches in ``text``, with positions in code points."""
+def _parts(text: Column, kind: Kind, values: Column) -> Column:
+    """``values``, the matches in ``text``, each with the text before and after it; null if there are none."""
     gaps = F.split(text, kind.pattern)
     near = F.arrays_zip(values.alias("value"), F.slice(gaps, 1, F.size(values)).alias("before"),
                         F.slice(gaps, 2, F.size(values)).alias("after"))
+    return F.when(F.size(values) > 0, near)
+
+
+def _in_blocks(near: Column) -> Column:
+    """The array cut into arrays of ``SPANS_AT_ONCE``; null stays null."""
+    starts = F.sequence(F.lit(1), F.size(near), F.lit(SPANS_AT_ONCE))
+    return F.when(near.isNotNull(), F.transform(starts, lambda i: F.slice(near, i, SPANS_AT_ONCE)))
+
+
+def _located(kind: Kind, blocks: Column) -> Column:
+    """Spans of the matches in ``blocks``, with positions in code points.
+
+    Each step of an aggregation copies what it has gathered, so spans are gathered
+    by block, from the place where the block starts.
+    """
+    def length(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda n, x: n + F.length(x["before"]) + F.length(x["value"]))
 
     def step(done: Column, x: Column) -> Column:
         start = done["at"] + F.length(x["before"])
@@ -105,8 +124,11 @@ def _located(kind: Kind, text: Column, values: Column) -> Column:
                         .otherwise(done["spans"]).alias("spans"))
 
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(F.size(values) > 0, F.aggregate(near, start, step)["spans"]).otherwise(none)
+    starts = F.aggregate(F.transform(blocks, length), F.array(F.lit(0)),
+                         lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+    spans = F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda block, at: F.aggregate(
+        block, F.struct(at.alias("at"), none.alias("spans")), step)["spans"])
+    return F.when(blocks.isNotNull(), F.flatten(spans)).otherwise(none)
 
 
 def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text",
@@ -121,8 +143,9 @@ def find_personal_data(df: DataFrame, key: str = "doc_id", text: str = "text",
     matches = df.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("_text")).select("*", *[
         F.when(F.col("_text").rlike(k.hint), F.regexp_extract_all("_text", F.lit(k.pattern), F.lit(0)))
         .otherwise(F.array().cast("array<string>")).alias(f"_{k.name}") for k in kinds])
-    return matches.select(key, F.concat(*[
-        _located(k, F.col("_text"), F.col(f"_{k.name}")) for k in kinds]).alias("spans"))
+    near = matches.select(key, *[_parts(F.col("_text"), k, F.col(f"_{k.name}")).alias(f"_{k.name}") for k in kinds])
+    blocks = near.select(key, *[_in_blocks(F.col(f"_{k.name}")).alias(f"_{k.name}") for k in kinds])
+    return blocks.select(key, F.concat(*[_located(k, F.col(f"_{k.name}")) for k in kinds]).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:

@@ -68,5 +68,12 @@ def test_long_runs_are_read_in_linear_time(spark):
     assert [s.kind for s in row.spans] == ["email"]
 
 
+@pytest.mark.parametrize("n", [127, 128, 129, 20_000])
+def test_many_spans_in_one_text(spark, n):
+    text = "".join(f"𝄞é user{i}@mail.example.com 10.0.{i % 300}.1," for i in range(n))
+    row = find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), kinds=BASE_KINDS).first()
+    assert [(s.kind, s.start, s.end) for s in row.spans] == plain_spans(text)
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
