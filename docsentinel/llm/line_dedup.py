@@ -56,9 +56,13 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
-def _draw(words: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
-    """A positive number for each word, the same in all lines; long words tend to have small ones."""
-    return -np.log(((_mixed(words + np.uint64(seed)) >> np.uint64(12)) + 0.5) * 2.0 ** -52) / lengths
+def _draw(words: np.ndarray, shares: np.ndarray, seed: int) -> np.ndarray:
+    """A number from 0 for each 32-bit word hash, the same in all lines; words with small ``shares`` tend to have small ones."""
+    words = words + np.uint32(seed * 0x9E3779B1 & 0xFFFFFFFF)
+    words = (words ^ words >> np.uint32(16)) * np.uint32(0x85EBCA6B)
+    words = (words ^ words >> np.uint32(13)) * np.uint32(0xC2B2AE35)
+    uniform = ((words ^ words >> np.uint32(16)) >> np.uint32(8)).astype(np.float32) * np.float32(2 ** -24)
+    return (0 - np.log(uniform + np.float32(2 ** -25))) * shares
 
 
 def sampled_keys(lines: list[list[bytes]]) -> np.ndarray:
@@ -66,23 +70,25 @@ def sampled_keys(lines: list[list[bytes]]) -> np.ndarray:
     lines = [list(dict.fromkeys(words)) for words in lines]
     flat = list(chain.from_iterable(lines))
     counts = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = _mixed(np.fromiter(map(zlib.crc32, flat), np.uint64, len(flat)))
-    lengths = np.fromiter(map(len, flat), np.float64, len(flat))
-    # Long lines are thinned out to the same number of words first.
-    drawn = np.lexsort((_draw(hashes, lengths, 0), np.repeat(np.arange(len(lines)), counts)))
-    column = np.arange(THINNED_WORDS)
+    hashes = np.fromiter(map(zlib.crc32, flat), np.uint32, len(flat))
+    shares = 1 / np.fromiter(map(len, flat), np.float32, len(flat))
+    # Long lines are thinned out to the same number of words first.  Numbers from 0 sort like their bits.
+    line = np.repeat(np.arange(len(lines), dtype=np.uint64), counts)
+    drawn = np.argsort(line << np.uint64(32) | _draw(hashes, shares, 0).view(np.uint32), kind="stable")
+    column = np.arange(THINNED_WORDS, dtype=np.int32)
     inside = column < counts[:, None]
     at = np.where(inside, drawn[np.minimum((np.cumsum(counts) - counts)[:, None] + column, len(flat) - 1)], len(flat))
     at.sort(axis=1)
     at = np.minimum(at, len(flat) - 1)
-    hashes, lengths = np.where(inside, hashes[at], np.uint64(0)), lengths[at]
+    hashes, shares = np.where(inside, hashes[at], np.uint32(0)), np.where(inside, shares[at], np.float32(np.inf))
+    words = _mixed(hashes.astype(np.uint64))
     keys = np.empty((len(lines), SAMPLES), np.int64)
     for sample in range(SAMPLES):
         # The last bits of each number give way to its column.
-        draw = np.where(inside, _draw(hashes, lengths, sample + 1), np.inf).view(np.int64) & -THINNED_WORDS | column
-        chosen = np.sort(np.partition(draw, SAMPLE_WORDS - 1, axis=1)[:, :SAMPLE_WORDS] & THINNED_WORDS - 1, axis=1)
+        draw = _draw(hashes, shares, sample + 1).view(np.int32) & np.int32(-THINNED_WORDS) | column
+        chosen = np.sort(np.partition(draw, SAMPLE_WORDS - 1, axis=1)[:, :SAMPLE_WORDS] & np.int32(THINNED_WORDS - 1), axis=1)
         key = np.full(len(lines), sample, np.uint64)
-        for word in np.take_along_axis(hashes, chosen, axis=1).T:
+        for word in np.take_along_axis(words, chosen, axis=1).T:
             key = _mixed(key * np.uint64(3) + word)
         keys[:, sample] = key.view(np.int64)
     return keys
