@@ -3,7 +3,8 @@
 Every epoch is one pass over the stored rows.  Each partition starts from the
 same weights, measures them on its rows, and trains a copy of its own in small
 batches with dropout.  The copies are then averaged by the number of rows that
-they saw.  Only weights and sums travel, and their size does not depend on the data.
+they saw, unit by unit across the cluster, so the driver gets one set of weights
+however many copies there are.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from docsentinel.operators.scaling import Standardizer
@@ -21,7 +23,7 @@ from docsentinel.operators.scoring import DenseHead, vectors_to_matrix
 from docsentinel.session import cut_lineage
 from docsentinel.sources.schemas import HEAD_WEIGHTS
 
-#: Partitions that train copies; the driver averages as many.
+#: Partitions that train copies.
 MAX_COPIES = 128
 #: Rows that are worth a partition of their own.
 MIN_COPY_ROWS = 4096
@@ -115,19 +117,28 @@ def train_head(rows: DataFrame, epochs: int = 15, units: int = 256, dropout: flo
                     part = order[at:at + batch]
                     kept = (draw.random((len(part), units)) >= dropout) / (1 - dropout)
                     steps.step(gradients(own, x[part], y[part], kept))
+            # One row for each hidden unit, one for the output unit, and one for the sums.
+            parts = [*np.column_stack([own[0], own[1]]), np.concatenate(own[2:])]
+            parts = [*(sums[0, 2] * part for part in parts), sums.ravel()]
+            copy = np.full(len(parts), TaskContext.get().partitionId())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([sums.tobytes()]), pa.array([np.concatenate([w.ravel() for w in own]).tobytes()])], names=["sums", "weights"])
-
-        total, mean = np.zeros((2, 3)), np.zeros(sum(w.size for w in weights))
-        for row in used.mapInArrow(run, "sums binary, weights binary").toLocalIterator():
-            sums = np.frombuffer(row.sums).reshape(2, 3)
-            total += sums
-            mean += sums[0, 2] * np.frombuffer(row.weights)
+                [pa.array(np.arange(len(parts))), pa.array(copy), pa.array([part.tobytes() for part in parts])],
+                names=["part", "copy", "numbers"])
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("copy")  # the same order, and so the same rounding, in every run
+            total = sum(np.frombuffer(numbers) for numbers in rows["numbers"].to_pylist())
+            return pa.table({"part": rows["part"][:1], "numbers": [total.tobytes()]})
+
+        trained = used.mapInArrow(run, "part long, copy long, numbers binary")
+        summed = trained.groupBy("part").applyInArrow(add_up, "part long, numbers binary").collect()
+        *parts, total = (np.frombuffer(row.numbers) for row in sorted(summed, key=lambda row: row.part)) if summed else [np.zeros(6)]
+        total = total.reshape(2, 3)
         sent.destroy()
         if not total[0, 2]:
             return weights, total
-        ends = np.cumsum([w.size for w in weights])[:-1]
-        return [part.reshape(w.shape) for part, w in zip(np.split(mean / total[0, 2], ends), weights)], total
+        hidden, output = np.stack(parts[:-1]) / total[0, 2], parts[-1] / total[0, 2]
+        return [hidden[:, :-1], hidden[:, -1], output[:-1], output[-1:]], total
 
     history = []
     for epoch in range(epochs + 1):

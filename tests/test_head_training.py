@@ -61,3 +61,24 @@ def test_training_job_saves_weights_that_score(spark, data_root, scratch):
     assert spark.read.parquet(f"{scratch}/roc_curve").count() > 2
     os.symlink(f"{folder}/clip_features.parquet", f"{scratch}/clip_features.parquet")
     assert 0 < dense_head_scoring(spark, scratch).where("label = 1").count() < spark.read.parquet(f"{folder}/clip_features.parquet").count()
+
+
+def test_driver_gets_one_set_of_weights_from_any_number_of_copies(spark, monkeypatch):
+    df = spark.range(2000).selectExpr("array(cast(id % 7 as float), cast(id % 5 as float)) as features",
+                                      "cast(id % 7 > 3 as int) as isfraud", "'train' as split")
+    received = []
+
+    def counted(fetch):
+        def fetched(self, *args, **kwargs):
+            rows = list(fetch(self, *args, **kwargs))
+            received[-1] += sum(len(v) for row in rows for v in row if isinstance(v, bytes | bytearray))
+            return iter(rows) if fetch.__name__ == "toLocalIterator" else rows
+        return fetched
+
+    for name in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(type(df), name, counted(getattr(type(df), name)))
+    for copy_rows in (4096, 250):
+        monkeypatch.setattr(head_training, "MIN_COPY_ROWS", copy_rows)
+        received.append(0)
+        train_head(df, epochs=2, units=8)
+    assert received[0] == received[1] > 0
