@@ -1,8 +1,8 @@
 """Pairs of ids whose vectors point in almost the same direction.
 
 Random hyperplanes give every vector a string of bits, and similar vectors agree
-in most of them.  Bands of bits serve as join keys.  Rows that meet in a band are
-compared by a longer sketch of bits first, and only likely pairs by their
+in most of them.  Bands of bits serve as keys of buckets.  The rows of a bucket are
+compared together by a longer sketch of bits first, and only likely pairs by their
 vectors.  Longer tables get longer bands, so that buckets stay small, and more
 of them, so that as many pairs are found.
 """
@@ -21,8 +21,12 @@ from docsentinel.session import cut_lineage
 
 SKETCH_BITS = 512
 MIN_BAND_BITS, MAX_BAND_BITS = 10, 20
-#: Rows of one id that stay together in a bucket.
+#: Rows of a bucket that stay together.
 GROUP_ROWS = 4096
+#: An id with more rows has groups of its own, which never meet each other.
+BUSY_ROWS = 256
+#: Comparisons of sketches that a worker makes at once.
+COMPARED_AT_ONCE = 1 << 18
 
 
 def band_plan(rows: int, min_similarity: float, recall: float) -> tuple[int, int]:
@@ -59,13 +63,14 @@ def similar_pairs(df: DataFrame, min_similarity: float = 0.9, key: str = "id", v
         np.random.default_rng(seed).standard_normal((longest, max(bands * bits, SKETCH_BITS))))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = 1 << np.arange(bits, dtype=np.int64)
+        powers = 2.0 ** np.arange(bits)
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.slice(start, 1024)
                 matrix, _ = vectors_to_matrix(part.column(1), longest)
                 above = matrix @ planes.value > 0
-                keys = above[:, :bands * bits].reshape(-1, bands, bits) @ powers * bands + np.arange(bands)
+                numbers = above[:, :bands * bits].reshape(-1, bits).astype(np.float64) @ powers
+                keys = numbers.astype(np.int64).reshape(-1, bands) * bands + np.arange(bands)
                 sketches = np.packbits(above[:, :SKETCH_BITS], axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(2), pa.array([s.tobytes() for s in sketches], pa.binary()),
@@ -73,34 +78,46 @@ def similar_pairs(df: DataFrame, min_similarity: float = 0.9, key: str = "id", v
 
     signed = cut_lineage(rows.select("id", "vector", "row").mapInArrow(
         sign, "id string, row long, sketch binary, bands array<long>"))
-    # An id with very many rows is cut into groups, and its own rows never meet.
-    groups = cut_lineage(signed.groupBy("id").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("groups")))
-    entries = (signed.join(groups, "id")
-               .select("id", F.explode("bands").alias("band"), F.pmod("row", "groups").alias("group"), F.struct("row", "sketch").alias("item")))
-    held = cut_lineage(entries.groupBy("band", "id", "group").agg(F.collect_list("item").alias("items")))
-    shared = cut_lineage(held.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band"))
-    held = held.join(shared, "band")
-    first, second = (held.select("band", F.col("id").alias(f"id_{x}"), F.col("items").alias(f"items_{x}")) for x in "ab")
-    met = first.join(second, "band").where("id_a < id_b").select("items_a", "items_b")
+    busy = signed.groupBy("id").count().where(F.col("count") > BUSY_ROWS).select("id", F.col("id").alias("busy"))
+    entries = (signed.join(F.broadcast(busy), "id", "left")
+               .select(F.explode("bands").alias("band"), F.coalesce("busy", F.lit("")).alias("owner"),
+                       F.struct("row", F.xxhash64("id").alias("id"), "sketch").alias("item")))
+    # Large buckets are cut into groups, and every group then meets the others of its band.
+    large = cut_lineage(entries.groupBy("band", "owner").count().where(F.col("count") > GROUP_ROWS)
+                        .select("band", "owner", F.ceil(F.col("count") / GROUP_ROWS).alias("groups")))
+    group = F.coalesce(F.pmod("item.row", "groups"), F.lit(0))
+    held = cut_lineage(entries.join(large, ["band", "owner"], "left").groupBy("band", "owner", group.alias("group"))
+                       .agg(F.collect_list("item").alias("items")))
+    further = held.where("owner != '' or group > 0").select(
+        "band", F.col("owner").alias("owner_b"), F.col("group").alias("group_b"), F.col("items").alias("items_b"))
+    met = (held.where("owner = '' and size(items) > 1").select(F.col("items").alias("items_a"), F.lit(None).cast(held.schema["items"].dataType).alias("items_b"))
+           .union(held.join(further, "band")
+                  .where("owner < owner_b or owner = '' and owner_b = '' and group < group_b").select("items", "items_b")))
     # Bits that differ at the least similarity, and four standard deviations more.
     differing = acos(min_similarity) / pi
     limit = SKETCH_BITS * differing + 4 * sqrt(SKETCH_BITS * differing * (1 - differing))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts(items: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-            own, sketches = items.values.flatten()
-            return own.to_numpy(), np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(own), -1)
+        def parts(items: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            own, ids, sketches = items.values.flatten()
+            return own.to_numpy(), ids.to_numpy(), np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(own), -1)
 
         for batch in batches:
             for a, b in zip(batch.column(0), batch.column(1)):
-                (rows_a, sketch_a), (rows_b, sketch_b) = parts(a), parts(b)
-                for row, sketch in zip(rows_a, sketch_a):
-                    near = rows_b[np.bitwise_count(sketch_b ^ sketch).sum(axis=1) <= limit]
-                    if len(near):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), row)), pa.array(near)], names=["row_a", "row_b"])
+                rows_a, ids_a, sketch_a = parts(a)
+                rows_b, ids_b, sketch_b = parts(b) if b.is_valid else (rows_a, ids_a, sketch_a)
+                step = max(1, COMPARED_AT_ONCE // len(rows_b))
+                for start in range(0, len(rows_a), step):
+                    part = slice(start, start + step)
+                    differ = np.bitwise_count(sketch_a[part, None] ^ sketch_b).sum(axis=2, dtype=np.int32)
+                    i, j = np.nonzero((differ <= limit) & (ids_a[part, None] != ids_b))
+                    if len(i):
+                        first, second = rows_a[part][i], rows_b[j]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))],
+                                                         names=["row_a", "row_b"])
 
     pairs = cut_lineage(met.mapInArrow(likely, "row_a long, row_b long").distinct())
     sides = [rows.select(F.col("row").alias(f"row_{x}"), F.col("id").alias(f"id_{x}"), F.col("vector").alias(f"vector_{x}")) for x in "ab"]
     return (pairs.join(sides[0], "row_a").join(sides[1], "row_b").where(F.size("vector_a") == F.size("vector_b"))
-            .select("id_a", "id_b", cosine("vector_a", "vector_b").alias("similarity")).where(F.col("similarity") >= min_similarity)
+            .select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"), cosine("vector_a", "vector_b").alias("similarity")).where(F.col("similarity") >= min_similarity)
             .groupBy("id_a", "id_b").agg(F.max("similarity").alias("similarity")))

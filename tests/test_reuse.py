@@ -37,6 +37,25 @@ def test_links_of_noisy_copies(spark, monkeypatch, group_rows):
     assert all(abs(got[pair] - want[pair]) < 0.05 for pair in got)
 
 
+def test_rows_of_a_bucket_are_compared_together(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.standard_normal(32) + 0.4 * rng.standard_normal((300, 32))
+    df = spark.createDataFrame([(f"d{i}", v.tolist()) for i, v in enumerate(vectors)], "id string, features array<float>")
+    compared = []
+    run = type(df).mapInArrow
+
+    def counted(self, function, schema, *args, **kwargs):
+        if schema == "row_a long, row_b long":
+            compared.append(self.count())
+        return run(self, function, schema, *args, **kwargs)
+
+    monkeypatch.setattr(type(df), "mapInArrow", counted)
+    got = {(r.id_a, r.id_b) for r in similar_pairs(df).collect()}
+    want = plain([f"d{i}" for i in range(300)], vectors)
+    assert got <= set(want) and len(got) >= 0.95 * len(want) > 1000
+    assert 0 < compared[0] <= 300 * band_plan(300, 0.9, 0.99)[1] / 2
+
+
 def test_larger_tables_get_longer_and_more_bands():
     plans = [band_plan(n, 0.9, 0.99) for n in (10, 10_000, 10_000_000_000)]
     assert plans == sorted(plans) and plans[0][0] == 10 and plans[-1][0] == 20
