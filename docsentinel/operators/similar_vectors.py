@@ -14,6 +14,7 @@ from math import acos, ceil, log, log2, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from docsentinel.operators.scoring import vectors_to_matrix
@@ -26,7 +27,7 @@ GROUP_ROWS = 4096
 #: An id with more rows has groups of its own, which never meet each other.
 BUSY_ROWS = 256
 #: Comparisons of sketches that a worker makes at once.
-COMPARED_AT_ONCE = 1 << 18
+COMPARED_AT_ONCE = 1 << 15
 
 
 def band_plan(rows: int, min_similarity: float, recall: float) -> tuple[int, int]:
@@ -43,6 +44,43 @@ def cosine(a: str, b: str) -> Column:
     return dot(a, b) / F.sqrt(dot(a, a) * dot(b, b))
 
 
+def _items(buckets: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The size of each bucket, and the rows, ids and sketches of all items one after another."""
+    sizes = pc.fill_null(pc.list_value_length(buckets), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    rows, ids, sketches = buckets.flatten().flatten()
+    bits = np.array(sketches.cast(pa.binary(SKETCH_BITS // 8)).to_numpy(zero_copy_only=False), f"V{SKETCH_BITS // 8}")
+    return sizes, rows.to_numpy(), ids.to_numpy(), bits.view(np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
+def likely_pairs(buckets: pa.ListArray, others: pa.ListArray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of different ids whose sketches differ in at most ``limit`` bits.
+
+    The items of a bucket (row, id and sketch) are compared with those of its
+    counterpart in ``others``, or with each other where that is null.  Most buckets are
+    small, so comparisons are made for many buckets at once.
+    """
+    sizes, rows, ids, sketches = _items(buckets)
+    other_sizes, *other_items = _items(others)
+    bucket, at = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(rows))
+    following = np.where(others.is_null().to_numpy(zero_copy_only=False)[bucket], np.cumsum(sizes)[bucket] - at - 1, 0)
+    # Every item meets a run of partners: where it starts, and how many they are.
+    for partners, first, count in (((rows, ids, sketches), at + 1, following),
+                                   (other_items, (np.cumsum(other_sizes) - other_sizes)[bucket], other_sizes[bucket])):
+        partner_rows, partner_ids, partner_sketches = partners
+        before = np.cumsum(count) - count
+        start = 0
+        while start < len(at):
+            end = max(start + 1, int(np.searchsorted(before + count, before[start] + COMPARED_AT_ONCE, "right")))
+            part = slice(start, end)
+            i = np.repeat(at[part], count[part])
+            j = np.arange(len(i)) + np.repeat(first[part] - before[part] + before[start], count[part])
+            differ = np.bitwise_count(sketches[i] ^ partner_sketches[j]).sum(axis=1, dtype=np.int32)
+            near = (differ <= limit) & (ids[i] != partner_ids[j])
+            if near.any():
+                yield rows[i[near]], partner_rows[j[near]]
+            start = end
+
+
 def similar_pairs(df: DataFrame, min_similarity: float = 0.9, key: str = "id", vector: str = "features",
                   recall: float = 0.99, seed: int = 42) -> DataFrame:
     """``id_a``, ``id_b`` and ``similarity`` for different ids with similar vectors.
@@ -98,23 +136,10 @@ def similar_pairs(df: DataFrame, min_similarity: float = 0.9, key: str = "id", v
     limit = SKETCH_BITS * differing + 4 * sqrt(SKETCH_BITS * differing * (1 - differing))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def parts(items: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            own, ids, sketches = items.values.flatten()
-            return own.to_numpy(), ids.to_numpy(), np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(own), -1)
-
         for batch in batches:
-            for a, b in zip(batch.column(0), batch.column(1)):
-                rows_a, ids_a, sketch_a = parts(a)
-                rows_b, ids_b, sketch_b = parts(b) if b.is_valid else (rows_a, ids_a, sketch_a)
-                step = max(1, COMPARED_AT_ONCE // len(rows_b))
-                for start in range(0, len(rows_a), step):
-                    part = slice(start, start + step)
-                    differ = np.bitwise_count(sketch_a[part, None] ^ sketch_b).sum(axis=2, dtype=np.int32)
-                    i, j = np.nonzero((differ <= limit) & (ids_a[part, None] != ids_b))
-                    if len(i):
-                        first, second = rows_a[part][i], rows_b[j]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))],
-                                                         names=["row_a", "row_b"])
+            for first, second in likely_pairs(batch.column(0), batch.column(1), limit):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(first, second)), pa.array(np.maximum(first, second))],
+                                                 names=["row_a", "row_b"])
 
     pairs = cut_lineage(met.mapInArrow(likely, "row_a long, row_b long").distinct())
     sides = [rows.select(F.col("row").alias(f"row_{x}"), F.col("id").alias(f"id_{x}"), F.col("vector").alias(f"vector_{x}")) for x in "ab"]

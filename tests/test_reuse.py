@@ -3,10 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from docsentinel.operators import similar_vectors
-from docsentinel.operators.similar_vectors import band_plan, similar_pairs
+from docsentinel.operators.similar_vectors import band_plan, likely_pairs, similar_pairs
 from docsentinel.plans.reuse import (
     REUSED_IDENTITY_RINGS_SQL, REUSED_PICTURE_LINKS_SQL, reused_identity_rings_job, reused_picture_links)
 from tests.sql_check import duck
@@ -37,6 +38,23 @@ def test_links_of_noisy_copies(spark, monkeypatch, group_rows):
     assert all(abs(got[pair] - want[pair]) < 0.05 for pair in got)
 
 
+def test_small_buckets_are_compared_at_once():
+    rng = np.random.default_rng(11)
+    sketches = [rng.bytes(64) for _ in range(9)]
+
+    def bucket(size):
+        return [{"row": int(r), "id": int(r) % 7, "sketch": sketches[r % 9]} for r in rng.integers(0, 10**6, size)]
+
+    buckets = [bucket(rng.integers(1, 6)) for _ in range(2000)]
+    others = [bucket(3) if k % 4 == 0 else None for k in range(2000)]
+    item = pa.struct([("row", pa.int64()), ("id", pa.int64()), ("sketch", pa.binary())])
+    found = list(likely_pairs(pa.array(buckets, pa.list_(item)), pa.array(others, pa.list_(item)), 100))
+    want = sorted((a["row"], b["row"]) for own, other in zip(buckets, others) for i, a in enumerate(own)
+                  for b in (own[i + 1:] if other is None else other) if a["id"] != b["id"] and a["sketch"] == b["sketch"])
+    assert sorted((int(a), int(b)) for first, second in found for a, b in zip(first, second)) == want != []
+    assert len(found) <= 4
+
+
 def test_rows_of_a_bucket_are_compared_together(spark, monkeypatch):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal(32) + 0.4 * rng.standard_normal((300, 32))
