@@ -18,12 +18,14 @@ import os
 import string
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, islice
+from itertools import compress, pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,22 +37,29 @@ from docsentinel.session import cut_lineage
 from docsentinel.sources.tables import read_table
 
 END = (0).to_bytes(4, "little")
-#: Words whose ids a worker remembers, and characters that it tokenizes at once.
+#: Words whose ids a worker remembers, slots in which it notes new words, and characters that it tokenizes at once.
 CACHE_WORDS = 250_000
-GROUP_CHARS = 500_000
+MET_SLOTS = 1 << 22
+GROUP_CHARS = 2_000_000
 PUNCTUATION = string.punctuation
-#: First code point after the Latin letters that have a simple lower case.
-LATIN_END = "\u0250"
+#: Latin letters whose lower case is one letter.
+LATIN_WORD = "^[A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+$"
 #: Byte-level tokenizers write a byte as the Latin-1 character of that number, and bytes
 #: without a printable one as the characters from 256 on.
 BYTE_CHARS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
+def _listed(values: pa.Array) -> list:
+    """The values, none of them null; several times as fast as ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 class WordEncoder:
-    """Token ids of texts, for lower-casing byte-level tokenizers that split at spaces.
+    """Token ids of texts, for lower-casing byte-level tokenizers that split at white space.
 
-    Most words of a corpus are repeats, so each is tokenized once and its ids,
-    as little-endian 32-bit numbers, are remembered.  A new word of Latin
+    Most words of a corpus are repeats.  Arrow finds the distinct words of a group
+    of texts, and each is tokenized once.  From the second group with a word on,
+    its ids, as little-endian 32-bit numbers, are remembered.  A new word of Latin
     letters, perhaps with ASCII punctuation after it, goes straight to the
     tokenizer's model; all others pass through the whole tokenizer.
     """
@@ -60,6 +69,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.known: dict[str, bytes] = {}
+        self.met = bytearray(MET_SLOTS)  # 1 at the hashes of words that were new before
 
     def _letters(self, word: str) -> bytes:
         """Ids of a lower-case word of Latin letters."""
@@ -67,33 +77,43 @@ class WordEncoder:
             word = word.encode().decode("latin-1").translate(BYTE_CHARS)
         return b"".join([self.packed[t.id] for t in self.model.tokenize(word)])
 
-    def _encode_new(self, words: set[str]) -> dict[str, bytes]:
-        ids: dict[str, bytes] = {}
-        parts = []  # words of Latin letters, as the word, its letters in lower case, and what follows them
-        whole = {""}
-        for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            if stem.isalpha() and (stem.isascii() or max(stem) < LATIN_END and "\u0130" not in stem):
-                parts.append((word, stem.lower(), word[len(stem):]))
-            else:
-                whole.add(word)
-        whole.update({tail for _, _, tail in parts})
-        listed = list(whole)
-        for word, encoded in zip(listed, self.tokenizer.encode_batch_fast(listed, add_special_tokens=False)):
-            ids[word] = b"".join([self.packed[i] for i in encoded.ids])
-        letters = {stem: self._letters(stem) for stem in {stem for _, stem, _ in parts}}
-        ids.update([(word, letters[stem] + ids[tail]) for word, stem, tail in parts])
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        stems = pc.utf8_rtrim(pa.array(words, pa.string()), PUNCTUATION)
+        latin = _listed(pc.match_substring_regex(stems, LATIN_WORD))
+        lower = _listed(pc.utf8_lower(stems))
+        letters = {stem: self.known.get(stem) or self._letters(stem) for stem in set(compress(lower, latin))}
+        # A letter and its lower case have the same number of characters here.
+        tails = [word[len(stem):] if known else word for word, stem, known in zip(words, lower, latin)]
+        whole = list(set(tails))
+        encoded = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+        rest = {word: b"".join([self.packed[i] for i in e.ids]) for word, e in zip(whole, encoded)}
+        ids = {word: letters[stem] + rest[tail] if known else rest[tail]
+               for word, stem, tail, known in zip(words, lower, tails, latin)}
+        self._remember(ids)
         return ids
 
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        split = [t.split(" ") for t in texts]
-        new = self._encode_new(set(chain.from_iterable(split)) - self.known.keys())
-        room = max(0, CACHE_WORDS - len(self.known))
-        self.known.update(new)
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
-        for word in islice(new, room, None):
-            del self.known[word]
+    def _remember(self, ids: dict[str, bytes]) -> None:
+        for word, own in ids.items():
+            slot = hash(word) % MET_SLOTS
+            if not self.met[slot]:
+                self.met[slot] = 1
+            elif len(self.known) < CACHE_WORDS:
+                self.known[word] = own
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; a null has none."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        coded = split.flatten().dictionary_encode()
+        words = _listed(coded.dictionary)
+        ids = list(map(self.known.get, words))
+        new = self._encode_new([word for word, found in zip(words, ids) if found is None])
+        ids = [new[word] if found is None else found for word, found in zip(words, ids)]
+        joined = pa.array(ids, pa.large_binary()).take(coded.indices)
+        ends = np.append(0, np.cumsum(pc.binary_length(joined).to_numpy()))
+        data = memoryview(joined.buffers()[2] or b"")
+        first = split.offsets.to_numpy() - split.offsets[0].as_py()
+        for start, end in pairwise(ends[first].tolist()):
+            yield bytes(data[start:end])
 
 
 @dataclass
@@ -111,15 +131,12 @@ class Definition:
         return WordEncoder(self.text)
 
 
-def _grouped(texts: pa.Array) -> Iterator[list[str]]:
-    group, size = [], 0
-    for value in texts:
-        group.append(value.as_py() or "")
-        size += len(group[-1])
-        if size >= GROUP_CHARS:
-            yield group
-            group, size = [], 0
-    yield group
+def _grouped(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in groups of about ``GROUP_CHARS`` characters."""
+    sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // GROUP_CHARS, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, len(texts)]):
+        yield texts.slice(start, end - start)
 
 
 def tokenize_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "doc_id", text: str = "text") -> DataFrame:

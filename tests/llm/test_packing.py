@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -46,6 +47,19 @@ def test_every_token_is_packed_once_and_in_order(spark, definition, monkeypatch)
         assert ends <= 32
 
 
+def test_a_word_is_tokenized_once_in_all_its_forms(definition, monkeypatch):
+    with open(definition, encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    asked = []
+    letters = encoder._letters
+    monkeypatch.setattr(encoder, "_letters", lambda word: asked.append(word) or letters(word))
+    texts = ["River rivers\nRIVER river, (river) Été", None, "", "river\triver. été!"]
+    found = list(encoder.encode(pa.array(texts)))
+    assert sorted(asked) == ["river", "rivers", "été"]
+    tokenizer = Tokenizer.from_file(definition)
+    assert found == [np.array(tokenizer.encode(t or "", add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_matching_places_all_pieces_like_best_fit_decreasing(seed):
     rng = random.Random(seed)
