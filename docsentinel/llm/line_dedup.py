@@ -48,6 +48,10 @@ SAMPLES = 12
 SAMPLE_WORDS = 4
 #: Words of a line that samples are drawn from, a power of two.
 THINNED_WORDS = 32
+#: Distances from one line to at least so many others are computed together, for so many at once, if it is not longer.
+MIN_TOGETHER = 6
+LINES_TOGETHER = 256
+MAX_TOGETHER_CHARS = 5000
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -122,6 +126,12 @@ def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
     for left, char in zip(range(len(b), 0, -1), b):
         if distance - left > limit:  # every further character saves one edit at most
             break
+        if left % 16 == 0 and left < len(a):
+            # Values never fall along a diagonal, and this one ends at the distance.
+            above = (1 << len(a) - left) - 1
+            least = len(b) - left + (more & above).bit_count() - (less & above).bit_count()
+            if least > limit:
+                return least
         same = places.get(char, 0)
         diagonal = ((same & more) + more ^ more) | same | less
         right_more = (less | ~(diagonal | more)) & ones
@@ -133,31 +143,87 @@ def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
     return distance
 
 
-def edits_by_words(a: str, b: str, ahead: int = 3) -> int:
-    """Edits that surely suffice to turn one text into the other.
+def character_places(text: str) -> dict[str, bytes]:
+    """The places of each character as bits, in whole bytes with a free bit at the end."""
+    places: dict[str, int] = {}
+    for i, char in enumerate(text):
+        places[char] = places.get(char, 0) | 1 << i
+    return {char: bits.to_bytes(len(text) // 8 + 1, "little") for char, bits in places.items()}
+
+
+def edit_distances(texts: list[str], places: list[dict[str, bytes]], b: str) -> list[int]:
+    """Levenshtein distances of ``b`` to all texts, given their ``character_places``.
+
+    The same steps as in ``edit_distance``, with the columns of all texts in one long
+    number.  The free bits keep what one text carries over from the next text.
+    """
+    widths = [len(a) // 8 + 1 for a in texts]
+    none = [bytes(width) for width in widths]
+    join = lambda parts: int.from_bytes(b"".join(parts), "little")
+    same_as = {char: join([own.get(char, no) for own, no in zip(places, none)]) for char in set(b)}
+    ones = join([((1 << len(a)) - 1).to_bytes(width, "little") for a, width in zip(texts, widths)])
+    first = join([b"\1" + no[1:] for no in none])
+    more, less = ones, 0
+    for char in b:
+        same = same_as[char]
+        diagonal = ((same & more) + more ^ more) | same | less
+        right_more = (less | ones ^ ((diagonal | more) & ones)) << 1 | first
+        right_less = (more & diagonal) << 1
+        more = (right_less | ones ^ ((diagonal | right_more) & ones)) & ones
+        less = right_more & diagonal & ones
+    size = sum(widths)
+    more_bytes, less_bytes = more.to_bytes(size, "little"), less.to_bytes(size, "little")
+    distances, at = [], 0
+    for width in widths:
+        part = slice(at, at + width)
+        distances.append(len(b) + int.from_bytes(more_bytes[part]).bit_count() - int.from_bytes(less_bytes[part]).bit_count())
+        at += width
+    return distances
+
+
+#: Words to skip in two lines, at most 3 in each, until they match again.
+_SKIPS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=sum)
+
+
+def edits_by_words(a: str, b: str, limit: float = float("inf")) -> int:
+    """Edits that surely suffice to turn one text into the other, or some number above ``limit``.
 
     Walks through the words of both.  Where they differ, it skips to the nearest
-    words that match, at most ``ahead`` of them, and replaces what lies between.
+    words that match, a few at most, and replaces what lies between.
     """
     left, right = a.split(" "), b.split(" ")
+    n, m = len(left), len(right)
+    # What follows the last words matches nothing.
+    left += [None] * 4
+    right += [0] * 4
     i = j = edits = 0
-    skips = sorted(((x, y) for x in range(ahead + 1) for y in range(ahead + 1) if x or y), key=sum)
-    while i < len(left) and j < len(right):
+    while i < n and j < m:
         if left[i] == right[j]:
             i, j = i + 1, j + 1
             continue
-        x, y = next((s for s in skips if left[i + s[0]:i + s[0] + 1] == right[j + s[1]:j + s[1] + 1] != []), (1, 1))
+        for x, y in _SKIPS:
+            if left[i + x] == right[j + y]:
+                break
+        else:
+            x = y = 1
         edits += max(sum(map(len, left[i:i + x])) + x, sum(map(len, right[j:j + y])) + y)
+        if edits > limit:
+            return edits
         i, j = i + x, j + y
-    return edits + max(sum(map(len, left[i:])) + len(left) - i, sum(map(len, right[j:])) + len(right) - j)
+    return edits + max(sum(map(len, left[i:n])) + n - i, sum(map(len, right[j:m])) + m - j)
+
+
+def _room(a: str, b: str, min_similarity: float) -> float:
+    """The edits that leave that share of the longer text; the bound itself passes, whatever its rounding."""
+    return (1 - min_similarity) * max(len(a), len(b)) + 1e-6
 
 
 def similar(a: str, b: str, min_similarity: float = MIN_SIMILARITY) -> bool:
     """Whether the edits from one to the other leave that share of the longer text."""
-    room = (1 - min_similarity) * max(len(a), len(b)) + 1e-6  # the bound itself passes, whatever its rounding
+    room = _room(a, b, min_similarity)
     if abs(len(a) - len(b)) > room:
         return False
-    if edits_by_words(a, b) <= room:
+    if edits_by_words(a, b, room) <= room:
         return True
     start = len(commonprefix([a, b]))
     a, b = a[start:], b[start:]
@@ -263,16 +329,45 @@ def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([b" ".join(w).decode() for w in found], pa.string())], names=["item", "content"])
 
 
+class _Lines:
+    """Lines to compare with each other."""
+
+    def __init__(self, texts: list[str]):
+        self.texts = texts
+        self.places: dict[int, dict[str, bytes]] = {}
+
+    def _places(self, at: int) -> dict[str, bytes]:
+        if at not in self.places:
+            self.places[at] = character_places(self.texts[at])
+        return self.places[at]
+
+    def similar_to(self, at: int, others: set[int]) -> list[int]:
+        """The others that are similar to the line at ``at``."""
+        text = self.texts[at]
+        found, unsure = [], []
+        for i in others:
+            room = _room(text, self.texts[i], MIN_SIMILARITY)
+            if abs(len(text) - len(self.texts[i])) <= room:
+                (found if edits_by_words(text, self.texts[i], room) <= room else unsure).append(i)
+        if len(unsure) < MIN_TOGETHER or len(text) > MAX_TOGETHER_CHARS:
+            return found + [i for i in unsure if similar(text, self.texts[i])]
+        for start in range(0, len(unsure), LINES_TOGETHER):
+            part = unsure[start:start + LINES_TOGETHER]
+            distances = edit_distances([self.texts[i] for i in part], [self._places(i) for i in part], text)
+            found += [i for i, edits in zip(part, distances) if edits <= _room(text, self.texts[i], MIN_SIMILARITY)]
+        return found
+
+
 def similar_lines(lines: list[pa.Scalar]) -> list[tuple[int, int]]:
     """Pairs of positions that connect all similar lines.  A line that was reached
     is not compared with its group again."""
-    texts = [line.as_py() for line in lines]
-    links, open_ = [], set(range(len(texts)))
+    texts = _Lines([line.as_py() for line in lines])
+    links, open_ = [], set(range(len(lines)))
     while open_:
         waiting = [open_.pop()]
-        while waiting:
+        while waiting and open_:
             at = waiting.pop()
-            reached = [i for i in open_ if similar(texts[at], texts[i])]
+            reached = texts.similar_to(at, open_)
             open_ -= set(reached)
             waiting += reached
             links += [(at, i) for i in reached]
