@@ -35,6 +35,8 @@ ROW_BITS = 21
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 #: Characters read at once.
 PIECE = 1 << 20
+#: N-grams counted together, about; a worker needs some 40 bytes for each.
+COUNTED_NGRAMS = 1 << 21
 SPACE = 32
 
 
@@ -62,6 +64,20 @@ def ngrams(text: str) -> Iterator[np.ndarray]:
         yield (three[:-1] << np.uint64(16) | chars[3:])[inner[:-1] & inner[1:]]
 
 
+def count_ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct n-grams and their numbers, for one group of texts after the other."""
+    found, size = [], 0
+    for value in texts:
+        for grams in ngrams(value.as_py()):
+            found.append(grams)
+            size += len(grams)
+            if size >= COUNTED_NGRAMS:
+                yield np.unique(np.concatenate(found), return_counts=True)
+                found, size = [], 0
+    if size:
+        yield np.unique(np.concatenate(found), return_counts=True)
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
     """``slices[l // 64, r]`` has bit l % 64 set if the filter of ``languages[l]`` has bit r."""
@@ -121,9 +137,7 @@ def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text"
         for batch in batches:
             for language in pa.compute.unique(batch.column(1)).to_pylist():
                 own = batch.column(0).filter(pa.compute.equal(batch.column(1), language))
-                found = [g for value in own for g in ngrams(value.as_py())]
-                if found:
-                    grams, counts = np.unique(np.concatenate(found), return_counts=True)
+                for grams, counts in count_ngrams(own):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([language] * len(grams)), pa.array(grams.view(np.int64)), pa.array(counts)],
                         names=["lang", "gram", "n"])

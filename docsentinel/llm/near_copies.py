@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from docsentinel.llm.contamination import words_of
 from docsentinel.llm.grouping import group_similar, join_measured, shared_buckets
+from docsentinel.llm.workers import return_memory
 from docsentinel.session import cut_lineage
 from docsentinel.sources.tables import read_table
 
@@ -167,6 +168,7 @@ def find_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text",
     key_type = df.schema[key].dataType
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             ids: list[int | None] = []
             buckets: dict[int, np.ndarray] = {}
@@ -202,6 +204,7 @@ def find_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text",
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The multiset of each text as a set, in which repeats of a shingle are told apart."""
+        return_memory()
         for batch in batches:
             ids, sets = [], []
             for value in batch.column(0):

@@ -157,10 +157,16 @@ def tokenize_pieces(df: DataFrame, tokenizer: str, capacity: int, key: str = "do
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return_memory()
         encoder = definition.value.encoder
+
+        def documents(texts: pa.Array) -> Iterator[bytes]:
+            for group in _grouped(texts):
+                for ids in encoder.encode(group):
+                    yield ids + END
+                return_memory()
+
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
-            documents = (ids + END for group in _grouped(batch.column(1)) for ids in encoder.encode(group))
-            for row, ids in enumerate(documents):
+            for row, ids in enumerate(documents(batch.column(1))):
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     rows.append(row)

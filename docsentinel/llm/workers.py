@@ -9,7 +9,7 @@ import pyarrow as pa
 
 
 def return_memory() -> None:
-    """Give back to the system what earlier tasks of this worker have freed.
+    """Give back to the system what this worker has freed, in earlier tasks too.
 
     The allocators keep freed memory for later use, so a worker that has run
     several kinds of tasks would hold the most that any of them needed.

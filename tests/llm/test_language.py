@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from docsentinel.llm import language
@@ -78,3 +79,13 @@ def test_marks_without_letters_have_no_language(spark):
     df = spark.createDataFrame([(1, "\u2764\ufe0f 12", "en"), (2, "some text", "en"), (3, "e\u0301t\u00e9", "fr")], SCHEMA)
     found = {r.doc_id: r.lang_pred for r in identify_languages(df, learn_languages(df)).collect()}
     assert found == {1: "und", 2: "en", 3: "fr"}
+
+
+def test_ngrams_are_counted_in_groups_of_bounded_size(monkeypatch):
+    texts = ["the quick brown fox jumps over it"] * 200
+    whole = dict(zip(*np.unique(np.concatenate([g for t in texts for g in ngrams(t)]), return_counts=True)))
+    monkeypatch.setattr(language, "COUNTED_NGRAMS", 500)
+    groups = list(language.count_ngrams(pa.array(texts)))
+    assert max(counts.sum() for _, counts in groups) < 500 + 40
+    assert {gram: sum(dict(zip(*group)).get(gram, 0) for group in groups) for gram in whole} == whole
+    assert list(language.count_ngrams(pa.array(["", "12"]))) == []
