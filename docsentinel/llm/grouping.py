@@ -57,15 +57,18 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The (bucket, item) entries of buckets with more than one item, and the bucket's ``size``.
+    """The distinct (bucket, item) entries of buckets with more than one item, and the bucket's ``size``.
 
     Very similar items meet in many buckets.  Buckets that hold the same items
     become one, numbered by a hash of those items, so such items are compared once.
     """
     in_bucket = Window.partitionBy("bucket")
-    sized = entries.select("item", F.count("*").over(in_bucket).alias("size"),
+    # Most buckets have one item.  Repeats are only looked for in the others.
+    several = entries.select("bucket", "item", F.min("item").over(in_bucket).alias("low"), F.max("item").over(in_bucket).alias("high"))
+    sized = several.where("low < high").select("bucket", "item").distinct().select(
+        "item", F.count("*").over(in_bucket).alias("size"),
                            F.bit_xor(F.xxhash64("item")).over(in_bucket).alias("bucket"))
-    return cut_lineage(sized.where("size > 1").select("bucket", "item", "size").distinct())
+    return cut_lineage(sized.select("bucket", "item", "size").distinct())
 
 
 def group_similar(shared: DataFrame, contents: DataFrame,

@@ -14,7 +14,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -48,6 +47,10 @@ SAMPLES = 12
 SAMPLE_WORDS = 4
 #: Words of a line that samples are drawn from, a power of two.
 THINNED_WORDS = 32
+#: Words up to this many bytes are hashed together.
+VECTOR_BYTES = 20
+#: What each last byte adds to a CRC-32.
+_CRC_TABLE = np.array([zlib.crc32(bytes([i ^ 0xFF])) ^ 0xFF000000 for i in range(256)], np.uint32)
 #: Distances from one line to at least so many others are computed together, for so many at once, if it is not longer.
 MIN_TOGETHER = 6
 LINES_TOGETHER = 256
@@ -69,21 +72,37 @@ def _draw(words: np.ndarray, shares: np.ndarray, seed: int) -> np.ndarray:
     return (0 - np.log(uniform + np.float32(2 ** -25))) * shares
 
 
-def sampled_keys(lines: list[list[bytes]]) -> np.ndarray:
-    """``SAMPLES`` keys of each line, from ``SAMPLE_WORDS`` of its words in their order."""
-    lines = [list(dict.fromkeys(words)) for words in lines]
-    flat = list(chain.from_iterable(lines))
-    counts = np.fromiter(map(len, lines), np.int64, len(lines))
-    hashes = np.fromiter(map(zlib.crc32, flat), np.uint32, len(flat))
-    shares = 1 / np.fromiter(map(len, flat), np.float32, len(flat))
+def word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC-32 of each word in a buffer.  One byte of all words is added after the other; the few long words take turns."""
+    by_length = np.argsort(np.minimum(lengths, VECTOR_BYTES + 1).astype(np.uint8), kind="stable")[::-1]
+    first = starts[by_length]
+    own = np.full(len(starts), 0xFFFFFFFF, np.uint32)
+    for place, n in enumerate(len(lengths) - np.cumsum(np.bincount(lengths.clip(max=VECTOR_BYTES)))[:-1]):
+        own[:n] = _CRC_TABLE[own[:n].astype(np.uint8) ^ data[first[:n] + place]] ^ own[:n] >> np.uint32(8)
+    hashes = np.empty_like(own)
+    hashes[by_length] = ~own
+    for at in np.flatnonzero(lengths > VECTOR_BYTES).tolist():
+        hashes[at] = zlib.crc32(data[starts[at]:starts[at] + lengths[at]])
+    return hashes
+
+
+def sampled_keys(lines: list[bytes], counts: list[int]) -> np.ndarray:
+    """``SAMPLES`` keys of each line, from ``SAMPLE_WORDS`` of its words in their order.  ``counts`` has their numbers of words."""
+    data = np.frombuffer(b" ".join(lines) + b" ", np.uint8)
+    ends = np.flatnonzero(data == ord(" "))
+    lengths = np.diff(ends, prepend=-1) - 1
+    hashes, shares = word_hashes(data, ends - lengths, lengths), 1 / lengths.astype(np.float32)
     # Long lines are thinned out to the same number of words first.  Numbers from 0 sort like their bits.
     line = np.repeat(np.arange(len(lines), dtype=np.uint64), counts)
     drawn = np.argsort(line << np.uint64(32) | _draw(hashes, shares, 0).view(np.uint32), kind="stable")
+    # Repeats of a word in a line are drawn one after the other, and the first one counts.
+    drawn = drawn[np.append(True, (np.diff(hashes[drawn]) != 0) | (np.diff(line) != 0))]
+    counts = np.bincount(line[drawn].astype(np.int64), minlength=len(lines))
     column = np.arange(THINNED_WORDS, dtype=np.int32)
     inside = column < counts[:, None]
-    at = np.where(inside, drawn[np.minimum((np.cumsum(counts) - counts)[:, None] + column, len(flat) - 1)], len(flat))
+    at = np.where(inside, drawn[np.minimum((np.cumsum(counts) - counts)[:, None] + column, len(drawn) - 1)], len(ends))
     at.sort(axis=1)
-    at = np.minimum(at, len(flat) - 1)
+    at = np.minimum(at, len(ends) - 1)
     hashes, shares = np.where(inside, hashes[at], np.uint32(0)), np.where(inside, shares[at], np.float32(np.inf))
     words = _mixed(hashes.astype(np.uint64))
     keys = np.empty((len(lines), SAMPLES), np.int64)
@@ -98,20 +117,27 @@ def sampled_keys(lines: list[list[bytes]]) -> np.ndarray:
     return keys
 
 
-def candidate_keys(lines: list[list[bytes]]) -> list[np.ndarray]:
-    """Keys of each line; similar lines nearly always have one in common."""
+def line_keys(lines: list[bytes]) -> list[np.ndarray]:
+    """Keys of each line, given as words with one space between; similar lines nearly always have one in common."""
     keys = [np.empty(0, np.int64)] * len(lines)
-    long = [i for i, words in enumerate(lines) if len(words) >= MIN_SAMPLED]
+    counts = [line.count(b" ") + 1 for line in lines]
+    long = [i for i, count in enumerate(counts) if count >= MIN_SAMPLED]
     if long:
-        for i, own in zip(long, sampled_keys([lines[i] for i in long])):
+        for i, own in zip(long, sampled_keys([lines[i] for i in long], [counts[i] for i in long])):
             keys[i] = own
-    for i, words in enumerate(lines):
-        if len(words) <= MAX_LEFT_OUT:
-            shorter = {_line_id(words), *(_line_id(words[:at] + words[at + 1:]) for at in range(len(words)))}
+    for i, count in enumerate(counts):
+        if count <= MAX_LEFT_OUT:
+            words = lines[i].split()
+            shorter = {_line_id(lines[i]), *(_line_id(b" ".join(words[:at] + words[at + 1:])) for at in range(count))}
             keys[i] = np.concatenate([keys[i], np.fromiter(shorter, np.int64)])
     return keys
 
 
+def candidate_keys(lines: list[list[bytes]]) -> list[np.ndarray]:
+    """The ``line_keys`` of lines given as lists of words."""
+    return line_keys([b" ".join(words) for words in lines])
+
+
 def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
     """Levenshtein distance, or some number above ``limit`` if it exceeds that.
 
@@ -120,27 +146,22 @@ def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
     places: dict[str, int] = {}
     for i, char in enumerate(a):
         places[char] = places.get(char, 0) | 1 << i
-    ones = (1 << len(a)) - 1
-    last = 1 << len(a) >> 1
-    more, less, distance = ones, 0, len(a)
-    for left, char in zip(range(len(b), 0, -1), b):
-        if distance - left > limit:  # every further character saves one edit at most
-            break
-        if left % 16 == 0 and left < len(a):
+    ones = more = (1 << len(a)) - 1
+    less = 0
+    for start in range(0, len(b), 16):
+        for char in b[start:start + 16]:
+            same = places.get(char, 0)
+            diagonal = ((same & more) + more ^ more) | same | less
+            right_more = (less | ones ^ (diagonal | more)) << 1 | 1
+            more, less = ((more & diagonal) << 1 | ones ^ (diagonal | right_more)) & ones, right_more & diagonal & ones
+        left = len(b) - start - 16
+        if 0 < left < len(a):
             # Values never fall along a diagonal, and this one ends at the distance.
             above = (1 << len(a) - left) - 1
-            least = len(b) - left + (more & above).bit_count() - (less & above).bit_count()
+            least = start + 16 + (more & above).bit_count() - (less & above).bit_count()
             if least > limit:
                 return least
-        same = places.get(char, 0)
-        diagonal = ((same & more) + more ^ more) | same | less
-        right_more = (less | ~(diagonal | more)) & ones
-        right_less = more & diagonal
-        distance += bool(right_more & last) - bool(right_less & last) if a else 1
-        right_more = right_more << 1 | 1
-        more = (right_less << 1 | ~(diagonal | right_more)) & ones
-        less = right_more & diagonal & ones
-    return distance
+    return len(b) + more.bit_count() - less.bit_count()
 
 
 def character_places(text: str) -> dict[str, bytes]:
@@ -231,19 +252,23 @@ def similar(a: str, b: str, min_similarity: float = MIN_SIMILARITY) -> bool:
     return edit_distance(a[:len(a) - end], b[:len(b) - end], room) <= room
 
 
-def words_of_lines(text: str) -> list[list[bytes]]:
-    """Words of each line: digits, letters in lower case and non-ASCII characters."""
-    return [line.split() for line in text.encode("utf-8", "replace").translate(_NORMAL).split(b"\n")]
+def clean_lines(text: str) -> list[bytes]:
+    """The words of each line with one space between: digits, letters in lower case and non-ASCII characters."""
+    data = text.encode("utf-8", "replace").translate(_NORMAL)
+    while b"  " in data:
+        data = data.replace(b"  ", b" ")
+    return [line.strip() for line in data.split(b"\n")]
 
 
-def compared_words(words: list[bytes]) -> list[bytes]:
-    """The words, with every character of a script without spaces as a word of its own."""
-    line = b" ".join(words)
-    return words if line.isascii() else _UNSPACED.sub(r" \g<0> ", line.decode()).encode().split()
+def compared_words(line: bytes) -> bytes:
+    """The line with every character of a script without spaces as a word of its own."""
+    if line.isascii() or not _UNSPACED.search(text := line.decode()):
+        return line
+    return b" ".join(_UNSPACED.sub(r" \g<0> ", text).encode().split())
 
 
-def _line_id(words: list[bytes]) -> int:
-    return xxhash.xxh3_64_intdigest(b" ".join(words)) - (1 << 63)
+def _line_id(line: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(line) - (1 << 63)
 
 
 def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -258,9 +283,8 @@ def find_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text")
         run_folder(df.sparkSession, "lines"))
     distinct = cut_lineage(lines.groupBy("line_id").agg(
         F.min(F.struct("key", "number")).alias("first"), F.count("*").alias("uses")))
-    # A line has its buckets once for each batch it is in.  Dealt by bucket, repeats go without another exchange.
-    entries = lines.select(F.explode("buckets").alias("bucket"), F.col("line_id").alias("item"))
-    shared = shared_buckets(entries.repartition("bucket").distinct())
+    # A line has its buckets once for each batch it is in.
+    shared = shared_buckets(lines.select(F.explode("buckets").alias("bucket"), F.col("line_id").alias("item")))
 
     wanted = cut_lineage(shared.select(F.col("item").alias("line_id")).distinct())
     holders = cut_lineage(join_measured(distinct, wanted, "line_id", "left_semi").select(
@@ -288,24 +312,24 @@ def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _document_groups(batch.column(1)):
             documents, numbers, ids, new, new_at = [], [], [], [], []
             for row, text in rows:
-                for number, words in enumerate(words_of_lines(text)):
-                    if words:
+                for number, line in enumerate(clean_lines(text)):
+                    if line:
                         documents.append(row)
                         numbers.append(number)
-                        ids.append(_line_id(words))
+                        ids.append(_line_id(line))
                         if ids[-1] not in seen:
                             seen.add(ids[-1])
-                            compared = compared_words(words)
-                            if len(compared) >= MIN_WORDS:
+                            compared = compared_words(line)
+                            if compared.count(b" ") + 1 >= MIN_WORDS:
                                 new_at.append(len(ids) - 1)
                                 new.append(compared)
-            buckets: list[np.ndarray | None] = [None] * len(ids)
-            if new:
-                for at, own in zip(new_at, candidate_keys(new)):
-                    buckets[at] = own
+            keys = line_keys(new)
+            sizes = np.zeros(len(ids) + 1, np.int32)
+            sizes[np.array(new_at, np.int64) + 1] = list(map(len, keys))
+            buckets = pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate([np.empty(0, np.int64), *keys]))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(documents, pa.int64())), pa.array(numbers, pa.int32()),
-                pa.array(ids, pa.int64()), pa.array(buckets, pa.list_(pa.int64()))],
+                pa.array(ids, pa.int64()), buckets],
                 names=["key", "number", "line_id", "buckets"])
 
 
@@ -323,10 +347,9 @@ def _document_groups(texts: pa.Array, characters: int = 500_000) -> Iterator[lis
 def _read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in _document_groups(batch.column(0)):
-            found = [words for _, text in rows for words in words_of_lines(text) if words]
+            found = [line for _, text in rows for line in clean_lines(text) if line]
             yield pa.RecordBatch.from_arrays([
-                pa.array([_line_id(w) for w in found], pa.int64()),
-                pa.array([b" ".join(w).decode() for w in found], pa.string())], names=["item", "content"])
+                pa.array(map(_line_id, found), pa.int64()), pa.array(found, pa.binary()).cast(pa.string())], names=["item", "content"])
 
 
 class _Lines:
